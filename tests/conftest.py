@@ -3,12 +3,14 @@ runner for the reference SQL of each job."""
 
 from __future__ import annotations
 
+import datetime
 import decimal
 import math
 import os
 import tempfile
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
@@ -65,19 +67,18 @@ def duck(base_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, decimal.Decimal):
         return float(v)
-    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, str)):
-        seq = v.tolist() if hasattr(v, "tolist") else v
-        return tuple(_norm(x) for x in seq)
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x) for x in (v.tolist() if isinstance(v, np.ndarray) else v))
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, (pd.Timestamp, datetime.date)):
+        return pd.Timestamp(v).tz_localize(None).isoformat(sep=" ")[:19]
     if hasattr(v, "item") and not isinstance(v, str):
         return v.item()
     return v
