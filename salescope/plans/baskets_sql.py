@@ -62,3 +62,13 @@ f AS (SELECT c.* FROM c WHERE NOT EXISTS
 SELECT f.customer_id, stock_code, neighbors, neighbors / nn.n * 100 AS pct,
   CAST(row_number() OVER (PARTITION BY f.customer_id ORDER BY neighbors DESC, stock_code) AS INTEGER) AS rank
 FROM f JOIN nn USING (customer_id)"""
+
+PRODUCT_NEIGHBORS_JACCARD_SQL = "WITH " + VALID_SALES + """,
+p AS (SELECT DISTINCT customer_id, stock_code FROM sales),
+sz AS (SELECT customer_id, count(*) AS n FROM p GROUP BY 1),
+sh AS (SELECT a.customer_id, b.customer_id AS other_id, count(*) AS shared
+       FROM p a JOIN p b ON a.stock_code = b.stock_code AND a.customer_id <> b.customer_id GROUP BY 1, 2),
+j AS (SELECT sh.*, shared / (sa.n + sb.n - shared) AS jaccard
+      FROM sh JOIN sz sa ON sa.customer_id = sh.customer_id JOIN sz sb ON sb.customer_id = sh.other_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY jaccard DESC, shared DESC, other_id) AS rk FROM j)
+SELECT customer_id, CAST(rk AS INTEGER) AS rank, other_id, shared, jaccard FROM r WHERE rk <= 10"""
