@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescope.functions.ranking import global_rank, quintile_bin
+from salescope.functions.ranking import global_rank
+from salescope.functions.selection import order_statistics, rank_at_least
+from salescope.functions.session import checkpoint_dir
 from salescope.functions.sales import MONEY, PROFIT
 
 # Segment names with the lower mps bound of each (bins are left-closed, best first).
@@ -49,36 +51,37 @@ def rfm_metrics(sales: DataFrame) -> DataFrame:
                     F.col("frequency").cast("long"), "monetary", "total_profit"))
 
 
+def quintile_thresholds(n: int) -> list[int]:
+    """Ranks t_2..t_5 at which the interpolated quintile bin reaches 2, 3, 4 and 5."""
+    return [1 + -((-(b * (n - 1) - n + 2)) // 5) for b in range(2, 6)]
+
+
 def rfm_scores(metrics: DataFrame, min_customers: int = 5) -> DataFrame:
     """Quintile scores of ordinal rank and the weighted mps, for every customer.
 
-    Each metric is ranked ascending, ties by customer_id. All three rankings
-    share one distributed sort: the metrics are stacked as (metric, value)
-    rows and ranked within the metric. Below ``min_customers`` customers every
-    score is 0.
+    Each metric is ranked ascending, ties by customer_id, and bin =
+    max(1, floor((5 (r - 1) + n - 2) / (n - 1))). The bin only changes at four
+    ranks, so the (value, id) keys at those ranks are found exactly by
+    selection (no sort) and every customer is scored by comparing with them.
+    Below ``min_customers`` customers every score is 0.
     """
-    stacked = metrics.select(
-        "customer_id",
-        F.expr("stack(3, 'recency', cast(recency as decimal(38,2)), "
-               "'frequency', cast(frequency as decimal(38,2)), "
-               "'monetary', cast(monetary as decimal(38,2))) as (_metric, _value)"))
-    ranked = global_rank(stacked, ["_value", "customer_id"], group_cols=["_metric"],
-                         rank_col="_r", size_col="_n")
-    binned = ranked.withColumn(
-        "_bin", F.when(F.col("_n") >= min_customers, quintile_bin(F.col("_r"), F.col("_n")))
-        .otherwise(F.lit(0)))
-    scores = binned.groupBy("customer_id").agg(
-        F.max(F.when(F.col("_metric") == "recency", F.col("_bin"))).alias("_rb"),
-        F.max(F.when(F.col("_metric") == "frequency", F.col("_bin"))).alias("f_score"),
-        F.max(F.when(F.col("_metric") == "monetary", F.col("_bin"))).alias("m_score"))
+    # several small aggregations read the metrics; checkpoint them once
+    checkpoint_dir(metrics.sparkSession)
+    metrics = metrics.checkpoint(eager=True)
+    n = metrics.count()
     wr, wf, wm = MPS_WEIGHTS
-    out = (metrics.join(scores, "customer_id", "inner")
-           .withColumn("r_score", F.when(F.col("_rb") > 0, 6 - F.col("_rb")).otherwise(0).cast("int"))
-           .withColumn("f_score", F.col("f_score").cast("int"))
-           .withColumn("m_score", F.col("m_score").cast("int"))
-           .drop("_rb"))
-    return out.withColumn("mps", (wr * F.col("r_score") + wf * F.col("f_score")
-                                  + wm * F.col("m_score")).cast("int"))
+    if n < min_customers:
+        zero = F.lit(0).cast("int")
+        out = metrics.withColumns({"r_score": zero, "f_score": zero, "m_score": zero})
+        return out.withColumn("mps", zero)
+    ranks = quintile_thresholds(n)
+    bins = {}
+    for metric in ("recency", "frequency", "monetary"):
+        keys = order_statistics(metrics, metric, "customer_id", ranks)
+        bins[metric] = (1 + sum(rank_at_least(metric, "customer_id", k).cast("int") for k in keys)).cast("int")
+    out = metrics.withColumns({"r_score": (6 - bins["recency"]).cast("int"),
+                               "f_score": bins["frequency"], "m_score": bins["monetary"]})
+    return out.withColumn("mps", (wr * F.col("r_score") + wf * F.col("f_score") + wm * F.col("m_score")).cast("int"))
 
 
 def segment_of(mps_col: str = "mps") -> F.Column:

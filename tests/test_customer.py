@@ -92,3 +92,16 @@ def test_global_rank_is_exact_under_heavy_ties(spark):
     ranked = global_rank(df.repartition(7), ["v", "id"], rank_col="r").toPandas()
     expected = ranked.sort_values(["v", "id"]).reset_index(drop=True)
     assert list(expected["r"]) == list(range(1, 5001))
+
+
+def test_order_statistics_under_heavy_ties(spark):
+    import numpy as np
+    from salescope.functions.selection import order_statistics
+    rng = np.random.default_rng(7)
+    # a third of the rows share one value, the rest are spread with more ties
+    values = np.where(rng.random(3000) < 0.34, 1, rng.integers(0, 50, 3000))
+    ids = rng.permutation(3000) + 100
+    df = spark.createDataFrame([(int(v), int(i)) for v, i in zip(values, ids)], "v long, id long")
+    order = sorted(zip(values.tolist(), ids.tolist()))
+    ranks = [1, 2, 600, 1000, 1001, 2999, 3000]
+    assert order_statistics(df, "v", "id", ranks) == [order[r - 1] for r in ranks]
