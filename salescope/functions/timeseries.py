@@ -92,14 +92,20 @@ def _difference(y: np.ndarray, d: int, seasonal_d: int = 0, period: int = 12) ->
 
 
 def _css_residuals(w: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
-    p, q = len(ar), len(ma)
-    e = np.zeros(len(w))
-    start = p
-    for t in range(start, len(w)):
-        pred = sum(ar[i] * w[t - 1 - i] for i in range(p))
-        pred += sum(ma[j] * e[t - 1 - j] for j in range(q) if t - 1 - j >= 0)
-        e[t] = w[t] - pred
-    return e[start:]
+    p = len(ar)
+    ar_lags = [(i + 1, float(c)) for i, c in enumerate(ar) if c != 0.0]
+    ma_lags = [(j + 1, float(c)) for j, c in enumerate(ma) if c != 0.0]
+    wl = w.tolist()
+    e = [0.0] * len(wl)
+    for t in range(p, len(wl)):
+        pred = 0.0
+        for lag, c in ar_lags:
+            pred += c * wl[t - lag]
+        for lag, c in ma_lags:
+            if t - lag >= 0:
+                pred += c * e[t - lag]
+        e[t] = wl[t] - pred
+    return np.asarray(e[p:])
 
 
 def _hannan_rissanen(w: np.ndarray, p: int, q: int):
@@ -238,7 +244,7 @@ def _arima_fit(y: np.ndarray, p: int, d: int, q: int):
     return aic, (p, d, q), ar, ma, mean, sigma2
 
 
-def _nelder_mead(f, x0: np.ndarray, iters: int = 400, step: float = 0.1) -> np.ndarray:
+def _nelder_mead(f, x0: np.ndarray, iters: int = 200, step: float = 0.1) -> np.ndarray:
     n = len(x0)
     pts = [x0] + [x0 + step * np.eye(n)[i] for i in range(n)]
     vals = [f(p) for p in pts]
@@ -263,7 +269,7 @@ def _nelder_mead(f, x0: np.ndarray, iters: int = 400, step: float = 0.1) -> np.n
             else:
                 pts = [pts[0] + 0.5 * (p - pts[0]) for p in pts]
                 vals = [f(p) for p in pts]
-        if abs(vals[-1] - vals[0]) < 1e-12:
+        if abs(vals[-1] - vals[0]) <= 1e-10 * max(1.0, abs(vals[0])):
             break
     return pts[int(np.argmin(vals))]
 
