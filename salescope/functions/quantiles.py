@@ -7,12 +7,14 @@ at the needed positions are kept, so each group may be arbitrarily large.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescope.functions.ranking import global_rank
+from salescope.functions.selection import select_values
 
 
 def exact_quantiles(df: DataFrame, value_cols: Sequence[str], probs: Sequence[float],
@@ -25,6 +27,8 @@ def exact_quantiles(df: DataFrame, value_cols: Sequence[str], probs: Sequence[fl
     ``tie_col`` (a unique column) makes the sort order total; without it a
     generated id is used.
     """
+    if not group_cols:
+        return _selected_quantiles(df, value_cols, probs)
     stack_expr = "stack({n}, {items}) as (metric, _v)".format(
         n=len(value_cols),
         items=", ".join(f"'{c}', cast(`{c}` as double)" for c in value_cols))
@@ -51,6 +55,26 @@ def exact_quantiles(df: DataFrame, value_cols: Sequence[str], probs: Sequence[fl
                     .alias("value")))
 
 
+def _selected_quantiles(df: DataFrame, value_cols: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """Ungrouped quantiles: only the values at the neighbouring ranks are needed, and
+    they are found by selection (no sort); the result is a small literal table."""
+    rows = []
+    for c in value_cols:
+        vals = df.select(F.col(c).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+        n = vals.count()
+        if n == 0:
+            rows += [(c, float(p), None) for p in probs]
+            continue
+        positions = sorted({int(math.floor((n - 1) * p)) + 1 for p in probs}
+                           | {int(math.ceil((n - 1) * p)) + 1 for p in probs})
+        found = dict(zip(positions, (v for v, _ in select_values(vals, "_v", positions, n))))
+        for p in probs:
+            h = (n - 1) * p
+            lo, hi = found[int(math.floor(h)) + 1], found[int(math.ceil(h)) + 1]
+            rows.append((c, float(p), float(lo + (h - math.floor(h)) * (hi - lo))))
+    return df.sparkSession.createDataFrame(rows, "metric string, prob double, value double")
+
+
 def exact_medians(df: DataFrame, value_cols: Sequence[str], group_cols: Sequence[str] = (),
                   tie_col: str | None = None) -> DataFrame:
     """Exact medians (mean of the middle two for an even count), one row per group,

@@ -47,7 +47,7 @@ def _locate(df: DataFrame, col: str, targets: list[int], lo: list, hi: list) ->
     return out
 
 
-def _select_values(df: DataFrame, col: str, targets: list[int], n: int) -> list[tuple]:
+def select_values(df: DataFrame, col: str, targets: list[int], n: int) -> list[tuple]:
     """(value, rows strictly below it) at each target rank (1-based) by ``col`` alone."""
     margin = 4.0 / ACCURACY
     probs = [min(1.0, max(0.0, (t - 1) / max(n - 1, 1) + s)) for t in targets for s in (-margin, margin)]
@@ -69,12 +69,12 @@ def order_statistics(df: DataFrame, value_col: str, id_col: str, ranks: Sequence
     n = df.count()
     targets = [int(r) for r in ranks]
     base = df.select(value_col, id_col)
-    values = _select_values(base, value_col, targets, n)
+    values = select_values(base, value_col, targets, n)
     keys = []
     for t, (v, below) in zip(targets, values):
         ties = base.filter(F.col(value_col) == F.lit(v)).select(F.col(id_col).alias("_id"))
         count = ties.count()
-        (id_key, _), = _select_values(ties, "_id", [t - below], count)
+        (id_key, _), = select_values(ties, "_id", [t - below], count)
         keys.append((v, id_key))
     return keys
 

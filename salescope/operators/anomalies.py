@@ -6,12 +6,14 @@ anomalies) live in ``salescope.operators.outliers``.
 
 from __future__ import annotations
 
+from decimal import ROUND_CEILING, Decimal
+
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescope.functions.quantiles import exact_medians
-from salescope.functions.ranking import global_rank
+from salescope.functions.selection import order_statistics
 from salescope.functions.sequences import gap_statistics
 
 
@@ -39,12 +41,19 @@ def rhythm_anomalies(sales: DataFrame, k: float = 2.5, min_lines: int = 5) -> Da
 
 def top_share_flags(profiles: DataFrame, share: float = 0.05, by: str = "monetary") -> DataFrame:
     """Stand-in anomaly flag: the ceil(share * n) profiles with the highest ``by``
-    (ties by customer_id) get ``is_anomaly`` true. Uses a distributed rank, so
-    the flagged set may be any size."""
-    ranked = global_rank(profiles, [F.col(by).desc(), F.col("customer_id").asc()],
-                         rank_col="_r", size_col="_n")
-    exact_share = F.lit(str(share)).cast("decimal(12,10)")
-    return ranked.withColumn("is_anomaly", F.col("_r") <= F.ceil(F.col("_n") * exact_share)).drop("_r", "_n")
+    (ties by customer_id) get ``is_anomaly`` true.
+
+    The last flagged (value, id) key is found by exact selection, so the flagged
+    set may be any size and nothing is sorted.
+    """
+    n = profiles.count()
+    k = int((Decimal(n) * Decimal(str(share))).to_integral_value(rounding=ROUND_CEILING))
+    if n == 0 or k == 0:
+        return profiles.withColumn("is_anomaly", F.lit(False))
+    keyed = profiles.withColumn("_neg", -F.col(by))
+    (v, i), = order_statistics(keyed, "_neg", "customer_id", [k])
+    flagged = (F.col("_neg") < F.lit(v)) | ((F.col("_neg") == F.lit(v)) & (F.col("customer_id") <= F.lit(i)))
+    return keyed.withColumn("is_anomaly", flagged).drop("_neg")
 
 
 def explain_anomalies(flagged: DataFrame) -> DataFrame:
