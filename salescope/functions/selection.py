@@ -1,85 +1,122 @@
 """Exact order statistics without sorting: the rows at given ranks of (value, id).
 
 Quintile scores only need, per metric, the keys at four ranks. They are found
-by narrowing: approximate percentiles bound a value range around each target
-rank, one aggregation counts the rows below the range and returns the counts of
-the distinct values inside it (a bounded set), and the exact value follows on
-the driver. When the target falls inside a run of equal values, the same is
-done on the ids of that run. Scoring is then a comparison with a few literals,
-so no row is sorted, shuffled or collected.
+by narrowing, for all metrics and ranks in the same few passes: approximate
+percentiles bound a value range around each target rank; one aggregation
+counts the rows below each range and inside it; the distinct values inside the
+ranges (a bounded set) are returned with their counts and the exact value
+follows on the driver. When a target falls inside a run of equal values, the
+ids of those runs are returned (or narrowed the same way when a run is huge).
+Scoring is then a comparison with a few literals: nothing is sorted or
+shuffled, and the driver only receives bounded candidate sets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ACCURACY = 10_000
-# Largest number of distinct values (or ids) returned to the driver per target.
+# Largest number of candidate values (or ids) returned to the driver in one pass.
 MAX_CANDIDATES = 2_000_000
 
 
-def _locate(df: DataFrame, col: str, targets: list[int], lo: list, hi: list) -> list[tuple]:
-    """For each target rank, (value, count of rows below value) if inside [lo, hi], else None."""
-    below = df.agg(*[F.count_if(F.col(col) < F.lit(lo[i])).alias(f"b{i}") for i in range(len(targets))]).first()
-    cond = None
-    for i in range(len(targets)):
-        c = F.col(col).between(F.lit(lo[i]), F.lit(hi[i]))
-        cond = c if cond is None else cond | c
-    inside = df.filter(cond).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-    if inside.limit(MAX_CANDIDATES + 1).count() > MAX_CANDIDATES:
-        return [None] * len(targets)
-    values = sorted((r[0], r[1]) for r in inside.collect())
-    out = []
-    for i, t in enumerate(targets):
-        run = below[f"b{i}"]
-        found = None
-        for v, n in values:
-            if v < lo[i] or v > hi[i]:
-                continue
-            if run + n >= t:
-                found = (v, run) if run < t else None
-                break
-            run += n
-        out.append(found)
-    return out
+def _stack(df: DataFrame, cols: Sequence[str], id_col: str | None) -> DataFrame:
+    items = ", ".join(f"'{c}', cast(`{c}` as double)" for c in cols)
+    keep = [id_col] if id_col else []
+    return df.select(*keep, F.expr(f"stack({len(cols)}, {items}) as (_m, _v)")).filter(F.col("_v").isNotNull())
 
 
-def select_values(df: DataFrame, col: str, targets: list[int], n: int) -> list[tuple]:
-    """(value, rows strictly below it) at each target rank (1-based) by ``col`` alone."""
+def _value_ranks(df: DataFrame, targets: Mapping[str, Sequence[int]]) -> dict[str, list[tuple[float, int, int]]]:
+    """For every column and 1-based target rank: (value, rows below value, rows equal to value)."""
+    cols = list(targets)
+    stats = df.agg(F.count(F.lit(1)).alias("_n"),
+                   *[F.count(F.col(c)).alias(f"n_{c}") for c in cols],
+                   *[F.min(F.col(c).cast("double")).alias(f"mn_{c}") for c in cols],
+                   *[F.max(F.col(c).cast("double")).alias(f"mx_{c}") for c in cols]).first()
     margin = 4.0 / ACCURACY
-    probs = [min(1.0, max(0.0, (t - 1) / max(n - 1, 1) + s)) for t in targets for s in (-margin, margin)]
-    row = df.agg(F.percentile_approx(F.col(col), probs, ACCURACY).alias("q"),
-                 F.min(col).alias("mn"), F.max(col).alias("mx")).first()
-    q = row["q"]
-    lo, hi = q[0::2], q[1::2]
-    got = _locate(df, col, targets, lo, hi)
-    missing = [i for i, g in enumerate(got) if g is None]
-    if missing:
-        full = _locate(df, col, [targets[i] for i in missing], [row["mn"]] * len(missing), [row["mx"]] * len(missing))
-        for i, g in zip(missing, full):
-            got[i] = g
-    return got
+    probs = {}
+    for c in cols:
+        n = stats[f"n_{c}"]
+        probs[c] = [min(1.0, max(0.0, (t - 1) / max(n - 1, 1) + s)) for t in targets[c] for s in (-margin, margin)]
+    q = df.agg(*[F.percentile_approx(F.col(c).cast("double"), probs[c], ACCURACY).alias(c) for c in cols]).first()
+    ranges = {c: list(zip(q[c][0::2], q[c][1::2])) for c in cols}
+    out: dict[str, list] = {c: [None] * len(targets[c]) for c in cols}
+    for attempt in range(2):
+        todo = [(c, i) for c in cols for i in range(len(targets[c])) if out[c][i] is None]
+        if not todo:
+            break
+        if attempt == 1:
+            for c, i in todo:
+                ranges[c][i] = (stats[f"mn_{c}"], stats[f"mx_{c}"])
+        counts = df.agg(*[F.count_if(F.col(c).cast("double") < F.lit(ranges[c][i][0])).alias(f"b{k}")
+                          for k, (c, i) in enumerate(todo)],
+                        *[F.count_if(F.col(c).cast("double").between(F.lit(ranges[c][i][0]), F.lit(ranges[c][i][1])))
+                          .alias(f"w{k}") for k, (c, i) in enumerate(todo)]).first()
+        if sum(counts[f"w{k}"] for k in range(len(todo))) > MAX_CANDIDATES:
+            raise ValueError("candidate ranges too large; raise ACCURACY")
+        stacked = _stack(df, cols, None)
+        cond = None
+        for c, i in todo:
+            lo, hi = ranges[c][i]
+            cc = (F.col("_m") == c) & F.col("_v").between(F.lit(lo), F.lit(hi))
+            cond = cc if cond is None else cond | cc
+        values: dict[str, list] = {c: [] for c in cols}
+        for m, v, n in stacked.filter(cond).groupBy("_m", "_v").agg(F.count(F.lit(1))).collect():
+            values[m].append((v, n))
+        for k, (c, i) in enumerate(todo):
+            lo, hi = ranges[c][i]
+            run = counts[f"b{k}"]
+            t = targets[c][i]
+            for v, n in sorted(x for x in values[c] if lo <= x[0] <= hi):
+                if run + n >= t:
+                    if run < t:
+                        out[c][i] = (v, run, n)
+                    break
+                run += n
+    return out
+
+
+def order_statistics_many(df: DataFrame, targets: Mapping[str, Sequence[int]], id_col: str) -> dict[str, list]:
+    """(value, id) keys at the given 1-based ranks of the order (value, id), for several columns."""
+    values = _value_ranks(df, targets)
+    keys: dict[str, list] = {c: [None] * len(targets[c]) for c in targets}
+    small, large = [], []
+    for c, found in values.items():
+        for i, (v, below, ties) in enumerate(found):
+            (small if ties <= MAX_CANDIDATES // max(1, len(targets) * 4) else large).append((c, i, v, below))
+    if small:
+        cond = None
+        for c, _i, v, _b in small:
+            cc = F.col(c).cast("double") == F.lit(v)
+            cond = cc if cond is None else cond | cc
+        cols = list(targets)
+        rows = df.filter(cond).select(id_col, *[F.col(c).cast("double").alias(c) for c in cols]).collect()
+        for c, i, v, below in small:
+            ids = sorted(r[id_col] for r in rows if r[c] == v)
+            keys[c][i] = (v, ids[targets[c][i] - below - 1])
+    for c, i, v, below in large:
+        ties = df.filter(F.col(c).cast("double") == F.lit(v)).select(F.col(id_col).alias("_id"))
+        (idv, _b, _n), = _value_ranks(ties, {"_id": [targets[c][i] - below]})["_id"]
+        keys[c][i] = (v, int(idv))
+    return keys
 
 
 def order_statistics(df: DataFrame, value_col: str, id_col: str, ranks: Sequence[int]) -> list[tuple]:
     """The (value, id) keys at the given 1-based ranks of the order (value, id)."""
-    n = df.count()
-    targets = [int(r) for r in ranks]
-    base = df.select(value_col, id_col)
-    values = select_values(base, value_col, targets, n)
-    keys = []
-    for t, (v, below) in zip(targets, values):
-        ties = base.filter(F.col(value_col) == F.lit(v)).select(F.col(id_col).alias("_id"))
-        count = ties.count()
-        (id_key, _), = select_values(ties, "_id", [t - below], count)
-        keys.append((v, id_key))
-    return keys
+    return order_statistics_many(df, {value_col: list(ranks)}, id_col)[value_col]
+
+
+def select_values(df: DataFrame, col: str, targets: list[int], n: int | None = None) -> list[tuple]:
+    """(value, rows strictly below it) at each 1-based rank of ``col`` alone (ties irrelevant)."""
+    found = _value_ranks(df, {col: targets})[col]
+    return [(v, below) for v, below, _ties in found]
 
 
 def rank_at_least(value: str, id_col: str, key: tuple) -> F.Column:
     """True for rows whose (value, id) is at or after ``key`` in the order."""
     v, i = key
-    return (F.col(value) > F.lit(v)) | ((F.col(value) == F.lit(v)) & (F.col(id_col) >= F.lit(i)))
+    return ((F.col(value).cast("double") > F.lit(v))
+            | ((F.col(value).cast("double") == F.lit(v)) & (F.col(id_col) >= F.lit(i))))

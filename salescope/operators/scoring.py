@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescope.functions.ranking import global_rank
-from salescope.functions.selection import order_statistics, rank_at_least
+from salescope.functions.selection import order_statistics_many, rank_at_least
 from salescope.functions.session import checkpoint_dir
 from salescope.functions.sales import MONEY, PROFIT
 
@@ -75,10 +75,10 @@ def rfm_scores(metrics: DataFrame, min_customers: int = 5) -> DataFrame:
         out = metrics.withColumns({"r_score": zero, "f_score": zero, "m_score": zero})
         return out.withColumn("mps", zero)
     ranks = quintile_thresholds(n)
-    bins = {}
-    for metric in ("recency", "frequency", "monetary"):
-        keys = order_statistics(metrics, metric, "customer_id", ranks)
-        bins[metric] = (1 + sum(rank_at_least(metric, "customer_id", k).cast("int") for k in keys)).cast("int")
+    names = ("recency", "frequency", "monetary")
+    keys = order_statistics_many(metrics, {m: ranks for m in names}, "customer_id")
+    bins = {m: (1 + sum(rank_at_least(m, "customer_id", k).cast("int") for k in keys[m])).cast("int")
+            for m in names}
     out = metrics.withColumns({"r_score": (6 - bins["recency"]).cast("int"),
                                "f_score": bins["frequency"], "m_score": bins["monetary"]})
     return out.withColumn("mps", (wr * F.col("r_score") + wf * F.col("f_score") + wm * F.col("m_score")).cast("int"))
