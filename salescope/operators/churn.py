@@ -159,31 +159,40 @@ def forest_nodes(model) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["tree", "id", "left", "right", "feature", "threshold", "cover", "value"])
 
 
-def _subset_value(tree: dict, x: np.ndarray, known: frozenset, node: int = 0) -> float:
-    left, right = tree["left"][node], tree["right"][node]
-    if left < 0:
-        return tree["value"][node]
-    f = tree["feature"][node]
-    if f in known:
-        nxt = left if x[f] <= tree["threshold"][node] else right
-        return _subset_value(tree, x, known, nxt)
-    cl, cr = tree["cover"][left], tree["cover"][right]
-    total = cl + cr
-    return (cl * _subset_value(tree, x, known, left) + cr * _subset_value(tree, x, known, right)) / total
-
-
-def shapley_rows(trees: list[dict], x: np.ndarray, n_features: int) -> tuple[float, np.ndarray]:
-    """Base value and exact Shapley values of the forest mean for one row."""
+def _subset_values(tree: dict, x: np.ndarray, known: frozenset) -> np.ndarray:
+    """Expected tree output for every row when only the features in ``known`` are
+    given: a split on an unknown feature averages both children by training cover."""
+
+    def visit(node: int, rows: np.ndarray) -> np.ndarray:
+        left, right = tree["left"][node], tree["right"][node]
+        if left < 0 or len(rows) == 0:
+            return np.full(len(rows), tree["value"][node])
+        f = tree["feature"][node]
+        if f in known:
+            go_left = x[rows, f] <= tree["threshold"][node]
+            out = np.empty(len(rows))
+            out[go_left] = visit(left, rows[go_left])
+            out[~go_left] = visit(right, rows[~go_left])
+            return out
+        cl, cr = tree["cover"][left], tree["cover"][right]
+        share = cl / (cl + cr)
+        return share * visit(left, rows) + (1.0 - share) * visit(right, rows)
+
+    return visit(0, np.arange(len(x)))
+
+
+def shapley_batch(trees: list[dict], x: np.ndarray, n_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """Base value and exact Shapley values (rows x features) of the forest mean."""
     subsets = [frozenset(s) for r in range(n_features + 1) for s in itertools.combinations(range(n_features), r)]
-    v = {s: float(np.mean([_subset_value(t, x, s) for t in trees])) for s in subsets}
+    v = {s: np.mean([_subset_values(t, x, s) for t in trees], axis=0) for s in subsets}
     m = n_features
-    phi = np.zeros(m)
+    phi = np.zeros((len(x), m))
     for i in range(m):
         for s in subsets:
             if i in s:
                 continue
             w = math.factorial(len(s)) * math.factorial(m - len(s) - 1) / math.factorial(m)
-            phi[i] += w * (v[s | {i}] - v[s])
+            phi[:, i] += w * (v[s | {i}] - v[s])
     return v[frozenset()], phi
 
 
@@ -207,13 +216,15 @@ def shap_contributions(fit: ChurnFit, profiles: DataFrame) -> DataFrame:
     def explain(batches):
         ts = trees_b.value
         for pdf in batches:
-            out_ids, out_f, out_v = [], [], []
-            for cid, *vals in pdf[["customer_id", *feats]].itertuples(index=False):
-                base, phi = shapley_rows(ts, np.asarray(vals, dtype=float), len(feats))
-                out_ids += [cid] * (len(feats) + 1)
-                out_f += feats + ["base"]
-                out_v += list(phi) + [base]
-            yield pd.DataFrame({"customer_id": out_ids, "feature": out_f, "shap_value": out_v})
+            if len(pdf) == 0:
+                continue
+            x = pdf[feats].to_numpy(dtype=float)
+            base, phi = shapley_batch(ts, x, len(feats))
+            ids = pdf["customer_id"].to_numpy()
+            parts = [pd.DataFrame({"customer_id": ids, "feature": f, "shap_value": phi[:, j]})
+                     for j, f in enumerate(feats)]
+            parts.append(pd.DataFrame({"customer_id": ids, "feature": "base", "shap_value": base}))
+            yield pd.concat(parts, ignore_index=True)
 
     src = profiles.select("customer_id", *[F.col(f).cast("double") for f in feats])
     return src.mapInPandas(explain, "customer_id long, feature string, shap_value double")

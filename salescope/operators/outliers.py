@@ -70,7 +70,8 @@ def fit_isolation_forest(df: DataFrame, features: list[str], key_cols: list[str]
         _grow(x_pool[pick], 0, limit, rng, nodes)
         arr = np.array(nodes, dtype=float)
         trees.append({"feature": arr[:, 0].astype(int), "threshold": arr[:, 1], "left": arr[:, 2].astype(int),
-                      "right": arr[:, 3].astype(int), "size": arr[:, 4]})
+                      "right": arr[:, 3].astype(int),
+                      "leaf_extra": np.array([average_path_length(v) for v in arr[:, 4]])})
     return {"trees": trees, "psi": psi, "features": list(features)}
 
 
@@ -89,7 +90,7 @@ def path_lengths(forest: dict, x: np.ndarray) -> np.ndarray:
             nxt = np.where(go_left, t["left"][node], t["right"][node])
             node = np.where(inner, nxt, node)
             depth = depth + inner
-        total += depth + np.array([average_path_length(s) for s in t["size"][node]])
+        total += depth + t["leaf_extra"][node]
     return total / len(forest["trees"])
 
 
