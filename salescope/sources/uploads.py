@@ -19,6 +19,7 @@ from pyspark.sql.types import MapType, StringType
 
 from salescope.functions.joins import broadcast_if_small
 from salescope.functions.sales import DEFAULT_MARGIN, FLAT_MARGIN_CODE, is_flat_margin
+from salescope.functions.session import checkpoint_dir
 
 SUPPORTED_FORMATS = ("csv", "json")
 
@@ -132,12 +133,17 @@ def _alias_table(spark) -> DataFrame:
     return spark.createDataFrame(rows, "alias string, field string, alias_rank int")
 
 
-def normalize_upload_headers(files: DataFrame, rows: DataFrame) -> DataFrame:
-    """Map every raw column name of every csv or json file to a standard field (or null)."""
+def normalize_upload_headers(files: DataFrame, rows: DataFrame, parsed_json: DataFrame | None = None) -> DataFrame:
+    """Map every raw column name of every csv or json file to a standard field (or null).
+
+    ``parsed_json`` (the output of ``parse_json_uploads``) may be passed in when
+    it is already computed, so JSON lines are parsed only once.
+    """
     csv_names = (files.filter(F.col("file_format") == "csv")
                  .select("file_id", F.posexplode(split_csv_line(F.col("header"), csv_separator(F.col("header"))))
                          .alias("pos", "raw_name")))
-    json_names = (parse_json_uploads(files, rows).filter("is_object")
+    parsed = parsed_json if parsed_json is not None else parse_json_uploads(files, rows)
+    json_names = (parsed.filter("is_object")
                   .select("file_id", F.explode(F.map_keys("values")).alias("raw_name"))
                   .distinct().withColumn("pos", F.lit(None).cast("int")))
     names = (csv_names.unionByName(json_names)
@@ -202,13 +208,17 @@ def classify_upload_rows(files: DataFrame, rows: DataFrame) -> DataFrame:
     Reasons, first failing check wins: unsupported_format, unparseable,
     missing_required, bad_quantity, bad_price, bad_cost.
     """
-    layout = broadcast_if_small(_field_layout(normalize_upload_headers(files, rows)))
+    # JSON lines go through Python once: the parsed maps feed both the header
+    # mapping and the field values
+    checkpoint_dir(files.sparkSession)
+    parsed_json = parse_json_uploads(files, rows).checkpoint(eager=True)
+    layout = broadcast_if_small(_field_layout(normalize_upload_headers(files, rows, parsed_json)))
     csv = parse_csv_uploads(files, rows).join(layout, "file_id", "left")
     csv_raw = csv.select(
         "file_id", "row_no", "has_cost", F.coalesce("matches_header", F.lit(False)).alias("_parsed"),
         *[F.when(F.col("matches_header"), F.try_element_at(F.col("fields"), (F.col(f"_pos_{f}") + 1).cast("int")))
           .alias(f"_raw_{f}") for f in FIELDS])
-    js = parse_json_uploads(files, rows).join(layout, "file_id", "left")
+    js = parsed_json.join(layout, "file_id", "left")
     json_raw = js.select(
         "file_id", "row_no", "has_cost", F.col("is_object").alias("_parsed"),
         *[F.try_element_at(F.col("values"), F.col(f"_key_{f}")).alias(f"_raw_{f}") for f in FIELDS])
