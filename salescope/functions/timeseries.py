@@ -93,6 +93,13 @@ def _difference(y: np.ndarray, d: int, seasonal_d: int = 0, period: int = 12) ->
 
 def _css_residuals(w: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
     p = len(ar)
+    if not np.any(ma):
+        # no moving-average terms: the residuals need no recursion
+        w = np.asarray(w, dtype=float)
+        pred = np.zeros(len(w) - p)
+        for i, c in enumerate(ar):
+            pred += c * w[p - 1 - i:len(w) - 1 - i]
+        return w[p:] - pred
     ar_lags = [(i + 1, float(c)) for i, c in enumerate(ar) if c != 0.0]
     ma_lags = [(j + 1, float(c)) for j, c in enumerate(ma) if c != 0.0]
     wl = w.tolist()
