@@ -136,11 +136,12 @@ MAX_JOURNEY_PERIODS = 100_000
 
 
 def segment_journey(sales: DataFrame, profiles: DataFrame, period: str = "quarter",
-                    min_customers: int = 5) -> DataFrame:
+                    min_customers: int = 5, cutoff: str = "start") -> DataFrame:
     """Each customer's segment as scored at the start of every period with sales.
 
-    The snapshot of period P holds the lines with ts <= P's first day, 00:00,
-    and is scored from scratch. Instead of rescanning the lines per period, each
+    The snapshot of period P holds the lines with ts <= P's first day, 00:00
+    (``cutoff="start"``, so the last period's later lines are never seen), or
+    every line up to the end of P (``cutoff="end"``), and is scored from scratch. Instead of rescanning the lines per period, each
     line is assigned to the first snapshot that sees it, the per-customer
     increments are accumulated with running windows (at most one row per
     period and customer), and all snapshots are ranked by one distributed sort.
@@ -149,11 +150,17 @@ def segment_journey(sales: DataFrame, profiles: DataFrame, period: str = "quarte
     start = period_start(period)
     lines = sales.select("customer_id", "ts", "revenue",
                          start.alias("_p0"))
-    # first snapshot that sees the line: its own period when it lies exactly on
-    # the period's first instant, else the next period
-    lines = lines.withColumn(
-        "_seen", F.when(F.col("ts") == F.col("_p0").cast("timestamp_ntz"), F.col("_p0"))
-        .otherwise(F.add_months("_p0", months)))
+    if cutoff not in ("start", "end"):
+        raise ValueError(f"cutoff must be 'start' or 'end', not {cutoff!r}")
+    # first snapshot that sees the line: with a start cutoff its own period when
+    # it lies exactly on the period's first instant, else the next period; with
+    # an end cutoff always its own period
+    if cutoff == "end":
+        lines = lines.withColumn("_seen", F.col("_p0"))
+    else:
+        lines = lines.withColumn(
+            "_seen", F.when(F.col("ts") == F.col("_p0").cast("timestamp_ntz"), F.col("_p0"))
+            .otherwise(F.add_months("_p0", months)))
     span = sales.agg(F.min(start).alias("_lo"), F.max(start).alias("_hi"))
     calendar = span.select(F.explode(F.sequence("_lo", "_hi", F.expr(f"INTERVAL {months} MONTHS")))
                            .alias("period"))

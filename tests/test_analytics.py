@@ -52,3 +52,17 @@ def test_job_matches_sql(spark, sf01, job, sql):
 @pytest.mark.parametrize("job,sql", JOBS, ids=IDS)
 def test_job_matches_sql_on_odd_rows(spark, odd, job, sql):
     assert_matches_sql(job(spark, odd), odd, sql)
+
+
+def test_journey_end_cutoff_sees_each_period_own_lines(spark, sf01):
+    from salescope.operators.cohorts import segment_journey
+    from salescope.operators.scoring import customer_profiles
+    from salescope.plans.common import sales_from
+    sales = sales_from(spark, sf01)
+    profiles = customer_profiles(sales)
+    start = segment_journey(sales, profiles).groupBy("period").count().toPandas().set_index("period")["count"]
+    end = segment_journey(sales, profiles, cutoff="end").groupBy("period").count().toPandas().set_index("period")["count"]
+    # with the end cutoff every period's snapshot also holds that period's own buyers
+    assert (end.reindex(start.index) >= start).all()
+    last = max(end.index)
+    assert end[last] == profiles.count()
