@@ -17,13 +17,19 @@ from salescope.functions.selection import order_statistics
 from salescope.functions.sequences import gap_statistics
 
 
-def rhythm_anomalies(sales: DataFrame, k: float = 2.5, min_lines: int = 5) -> DataFrame:
+def rhythm_anomalies(sales: DataFrame, k: float = 2.5, min_lines: int = 5, distinct_times: bool = False) -> DataFrame:
     """Customers whose last gap between lines exceeds mean + k * sample std of their gaps.
 
     Gaps are floored whole days between consecutive lines (the last gap is part
     of its own mean and std). Only customers with at least ``min_lines`` lines.
+    Lines sharing a time give zero gaps, so a multi-line last order is never
+    flagged; ``distinct_times`` collapses each customer's lines to distinct
+    purchase times first.
     """
-    stats = gap_statistics(sales.select("customer_id", "ts"), "customer_id").filter(F.col("n") >= min_lines)
+    events = sales.select("customer_id", "ts")
+    if distinct_times:
+        events = events.distinct()
+    stats = gap_statistics(events, "customer_id").filter(F.col("n") >= min_lines)
     m = F.col("gap_count").cast("decimal(38,0)")
     s = F.col("gap_sum").cast("decimal(38,0)")
     s2 = F.col("gap_sq_sum").cast("decimal(38,0)")

@@ -200,3 +200,26 @@ def test_anomaly_group_names_follow_the_rule(spark, profiles):
 
 def test_isolation_path_length_constant():
     assert outliers.average_path_length(256) == pytest.approx(2 * (math.log(255) + 0.5772156649) - 2 * 255 / 256)
+
+
+def test_choose_k_fast_mode_peaks_at_planted_number(spark):
+    sil = clustering.choose_k(_blobs(spark), max_k=5, fast=True).toPandas().set_index("k").silhouette
+    assert sil.between(-1, 1).all() and sil.idxmax() == 3
+
+
+def test_rhythm_on_distinct_times(spark):
+    import datetime as dt
+    from decimal import Decimal
+    from salescope.functions.sales import clean_sales
+    from salescope.operators.anomalies import rhythm_anomalies
+    base = dt.datetime(2024, 1, 1)
+    times = [base + dt.timedelta(days=10 * i) for i in range(9)] + [base + dt.timedelta(days=180)] * 2
+    lines = spark.createDataFrame(
+        [(1, "P1", t, 1, Decimal("1.00"), Decimal("0.50")) for t in times],
+        "customer_id long, stock_code string, ts timestamp_ntz, quantity int, unit_price decimal(12,2), "
+        "unit_cost decimal(12,2)")
+    sales = clean_sales(lines)
+    # the last order has two lines, so its last gap is 0 unless times are collapsed
+    assert rhythm_anomalies(sales).count() == 0
+    flagged = rhythm_anomalies(sales, distinct_times=True).collect()
+    assert len(flagged) == 1 and flagged[0].last_gap == 100
