@@ -3,11 +3,31 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salescope.functions.session import read_table
-from salescope.llm import simhash
+from salescope.llm import pii, simhash
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, base_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document: plain finds by kind with their digest, and all spans as text.
+
+    A span is written ``kind:start:end``; the counts and the digest cover plain
+    finds, ``spans`` also the disguised ones.
+    """
+    found = pii.personal_data(read_table(spark, base_dir, "documents"))
+    plain = F.filter("spans", lambda s: ~s["disguised"])
+
+    def written(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *[count(k) for k in pii.KINDS], F.sha2(written(plain), 256).alias("base_sha256"),
+                        written(F.col("spans")).alias("spans"))
