@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.functions.session import read_table
-from salescope.llm import pii, simhash
+from salescope.llm import bpe, pii, simhash
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -31,3 +33,12 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
 
     return found.select("doc_id", *[count(k) for k in pii.KINDS], F.sha2(written(plain), 256).alias("base_sha256"),
                         written(F.col("spans")).alias("spans"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Byte-level BPE length and digest of every document, and the digest of the text its tokens decode to."""
+    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    decoded = bpe.decode(bpe.encode(read_table(spark, base_dir, "documents"), ranks), ranks)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
