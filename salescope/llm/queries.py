@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.functions.session import read_table
-from salescope.llm import bpe, pii, simhash
+from salescope.llm import bpe, pii, repeats, simhash
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -42,3 +42,11 @@ def byte_bpe_round_trip(spark: SparkSession, base_dir: str, tokenizer_dir: str |
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                           F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def repeated_passage_removal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What removing 100-byte strings that occur earlier does to every document, with a digest of what is left."""
+    done = repeats.remove_repeats(read_table(spark, base_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return done.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
