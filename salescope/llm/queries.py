@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.functions.session import read_table
-from salescope.llm import bpe, packing, pii, repeats, simhash
+from salescope.llm import bpe, language, packing, pii, repeats, simhash
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -56,3 +56,14 @@ def packed_sequences(spark: SparkSession, base_dir: str, tokenizer_dir: str | No
     """Where each token piece of every document goes when packed into sequences of 2048 tokens."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack(read_table(spark, base_dir, "documents"), tokenizer, length=2048)
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted language of every document, learnt from four fifths of the labelled ones.
+
+    ``held_out`` marks the fifth, by checksum of the id, that took no part in training.
+    """
+    docs = read_table(spark, base_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = language.fit(docs.filter(~held_out).select("text", "lang"))
+    return language.predict(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "runner_up", "ambiguous")
