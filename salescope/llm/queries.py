@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.functions.session import read_table
-from salescope.llm import bpe, language, packing, pii, repeats, simhash
+from salescope.llm import bpe, graphs, hamming, language, packing, pii, repeats, simhash
+from salescope.llm.tables import saved
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -67,3 +68,15 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     model = language.fit(docs.filter(~held_out).select("text", "lang"))
     return language.predict(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "runner_up", "ambiguous")
+
+
+def nearest_sign_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 vectors whose 64-bit sign codes differ in the fewest bits, for every twentieth vector."""
+    codes = saved(hamming.sign_codes(read_table(spark, base_dir, "embeddings")), "codes")
+    return hamming.nearest_codes(codes, codes.filter("vec_id % 20 = 0"), k=20, id_col="vec_id")
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product found for every twentieth vector."""
+    vectors = read_table(spark, base_dir, "embeddings")
+    return graphs.nearest_vectors(vectors, vectors.filter("vec_id % 20 = 0"), k=20)
