@@ -21,7 +21,9 @@ of a length and looks their places up.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
@@ -31,6 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from salescope.llm.tables import saved
 
@@ -40,16 +43,41 @@ LARGE = 5  # pieces above this part of a sequence are large: no more fit into on
 ROWS_PER_BUCKET = 50_000
 
 
+# A word of Latin letters with ASCII signs behind it: both parts have their own tokens, and case does not matter.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-/:-@\[-`{-~]*)")
+_BYTES = ByteLevel(add_prefix_space=False, use_regex=False)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
+
+
 def token_bytes(tokenizer: Tokenizer, words: dict[str, bytes], text: str) -> bytes:
-    """The ids of ``text`` as unsigned 32-bit little-endian numbers, for a tokenizer that never joins words.
+    """The ids of ``text`` as unsigned 32-bit little-endian numbers.
 
-    Words between blanks or line ends are looked up in ``words``, which grows.
+    The tokenizer must ignore case and never join or split tokens differently
+    across blanks, or between letters and the signs after them. Words between
+    blanks or line ends are looked up in ``words``, which grows.
     """
     parts = text.replace("\n", " ").split(" ")
-    missing = list({w for w in parts if w not in words})
-    if missing:
-        found = tokenizer.encode_batch(missing, add_special_tokens=False)
-        words.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(missing, found))
+    others = []
+    for word in {w for w in parts if w not in words}:
+        plain = PLAIN_WORD.fullmatch(word)
+        letters = plain[1].lower() if plain else ""
+        if not letters.isalpha():
+            others.append(word)
+            continue
+        if letters not in words:
+            spelled = letters if letters.isascii() else _BYTES.pre_tokenize_str(letters)[0][0]
+            words[letters] = _packed([t.id for t in tokenizer.model.tokenize(spelled)])
+        if plain[2]:
+            if plain[2] not in words:
+                words[plain[2]] = _packed(tokenizer.encode(plain[2], add_special_tokens=False).ids)
+            words[word] = words[letters] + words[plain[2]]
+        else:
+            words[word] = words[letters]
+    if others:
+        words.update((w, _packed(e.ids)) for w, e in zip(others, tokenizer.encode_batch_fast(others, add_special_tokens=False)))
     return b"".join(map(words.__getitem__, parts))
 
 

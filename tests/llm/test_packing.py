@@ -6,6 +6,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -64,6 +65,16 @@ def test_small_plans(counts):
     assert used <= best_fit_decreasing(counts, 256)
 
 
+def test_words_have_the_library_tokens(sf01):
+    tokenizer, words = Tokenizer.from_file(PATH), {}
+    tokenizer.encode_special_tokens = True
+    texts = pq.read_table(os.path.join(sf01, "documents.parquet"), columns=["text"])["text"].to_pylist()[:400]
+    texts += ["".join(random.Random(i).choice("aİŉǅéE\u0301ΣΣ's.,!1½ \xa0\u2028'") for _ in range(60)) for i in range(3000)]
+    for text in texts:
+        assert packing.token_bytes(tokenizer, words, text) == np.array(
+            tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
+
+
 def test_documents_keep_their_tokens(spark):
     rng = random.Random(1)
     words = ["Über", "ﬁn", "it's", "a b", "<|endoftext|>", "12", "日本", "é", "\t", "́x", "ΣΑΣ", "don't!", "\x1c"]
