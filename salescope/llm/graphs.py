@@ -25,14 +25,14 @@ from salescope.llm.tables import saved
 
 SHARD_ROWS = 8192
 QUERY_ROWS = 512
-LINKS = 16  # neighbours chosen per vector; the lowest level keeps as many more that chose it
-BEAM = 96
+LINKS = 24  # neighbours chosen per vector; the lowest level keeps as many more that chose it
+BEAM = 192
 LEVEL_RATIO = 16
 
 
 def _diverse(own: np.ndarray, points: np.ndarray, near: np.ndarray) -> np.ndarray:
     """Of the candidates ``near`` to each point (best first), up to ``LINKS`` that are closer to it than to any chosen before."""
-    between = np.einsum("ncd,ned->nce", points[near], points[near])
+    between = points[near] @ points[near].transpose(0, 2, 1)
     worth = np.einsum("nd,ncd->nc", own, points[near])
     taken = np.zeros(near.shape, bool)
     for c in range(near.shape[1]):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.functions.session import read_table
-from salescope.llm import bpe, graphs, hamming, language, packing, pii, repeats, simhash
+from salescope.llm import bpe, graphs, hamming, language, licenses, packing, pii, repeats, simhash
 from salescope.llm.tables import saved
 
 
@@ -80,3 +80,8 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 vectors with the largest inner product found for every twentieth vector."""
     vectors = read_table(spark, base_dir, "embeddings")
     return graphs.nearest_vectors(vectors, vectors.filter("vec_id % 20 = 0"), k=20)
+
+
+def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with its coverage and place."""
+    return licenses.find_licenses(read_table(spark, base_dir, "documents"))

@@ -29,9 +29,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salescope.llm.hashing import BASES, PrefixHashes, mixed
 from salescope.llm.tables import saved
 
-BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)  # odd multipliers of the two prefix hashes
 PIECE = 1 << 20  # window starts handled at a time
 POSITION_BITS = 24
 CROWD = 20_000  # runs of one anchor that are compared in one task
@@ -41,35 +41,6 @@ BLOCK = 30_000  # runs sorted together
 OPEN, RIVALS, COVERED, COMPARE = range(4)
 
 
-def _powers(n: int, base: int) -> tuple[np.ndarray, np.ndarray]:
-    """base**i and base**-i modulo 2**64."""
-    up, down = np.full(n, base, np.uint64), np.full(n, pow(base, -1, 1 << 64), np.uint64)
-    up[:1] = down[:1] = 1
-    return np.cumprod(up), np.cumprod(down)
-
-
-_POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-
-
-class PrefixHashes:
-    """Hashes of any substrings of ``data`` in constant time."""
-
-    def __init__(self, data: np.ndarray, base: int = BASES[0]):
-        if base not in _POWERS or len(_POWERS[base][0]) <= len(data):
-            _POWERS[base] = _powers(len(data) + PIECE // 2, base)
-        up, self.down = _POWERS[base]
-        self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=self.sums[1:])
-
-    def of(self, starts, ends) -> np.ndarray:
-        return (self.sums[ends] - self.sums[starts]) * self.down[starts]
-
-
-def _mixed(h: np.ndarray) -> np.ndarray:
-    h = (h ^ (h >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return h ^ (h >> np.uint64(32))
-
-
 def _runs(pieces: list[bytes], length: int, k: int) -> tuple[np.ndarray, ...]:
     """Runs of windows with one anchor: piece, first window, anchor place in it, windows, anchor hash, content hash."""
     sizes = np.array([len(p) for p in pieces])
@@ -77,7 +48,7 @@ def _runs(pieces: list[bytes], length: int, k: int) -> tuple[np.ndarray, ...]:
     ends = np.cumsum(sizes)
     hashes = PrefixHashes(data)
     grams = np.arange(len(data) - k + 1)
-    anchor = _mixed(hashes.of(grams, grams + k))
+    anchor = mixed(hashes.of(grams, grams + k))
     low = np.uint64((1 << POSITION_BITS) - 1)
     least, width = anchor & ~low | grams.astype(np.uint64), 1  # of equal hashes the first one counts
     while width < length - k + 1:
@@ -90,7 +61,7 @@ def _runs(pieces: list[bytes], length: int, k: int) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(np.r_[True, (at[1:] != at[:-1]) | (piece[1:] != piece[:-1])]) if len(at) else np.empty(0, int)
     count = np.diff(np.r_[first, len(at)])
     start, at, piece = starts[first], at[first], piece[first]
-    content = _mixed(PrefixHashes(data, BASES[1]).of(start, start + count + length - 1)) + count.astype(np.uint64)
+    content = mixed(PrefixHashes(data, BASES[1]).of(start, start + count + length - 1)) + count.astype(np.uint64)
     return piece, start - (ends - sizes)[piece], at - start, count, anchor[at], content
 
 
