@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.functions.session import read_table
-from salescope.llm import bpe, graphs, hamming, language, licenses, packing, pii, repeats, simhash
+from salescope.llm import bpe, graphs, hamming, language, licenses, packing, pii, quality, repeats, simhash
 from salescope.llm.tables import saved
 
 
@@ -85,3 +85,11 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every licence notice in the documents, with its coverage and place."""
     return licenses.find_licenses(read_table(spark, base_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability that each document is good, and whether it is more likely good than bad."""
+    docs = read_table(spark, base_dir, "documents")
+    model = quality.fit(docs, read_table(spark, base_dir, "labels"))
+    return (quality.scored(docs, model).select("doc_id", F.col("quality_score").alias("score"))
+            .withColumn("accepted", F.col("score") >= 0.5))

@@ -363,3 +363,18 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return (texts.join(ranges, "id", "left").select("id", "text", "ranges")
             .mapInArrow(strip, "id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
             .withColumnRenamed("id", id_col))
+
+
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100) -> DataFrame:
+    """``docs`` with repeated passages cut from ``text_col``; of a character that is cut in part nothing stays.
+
+    Documents of which nothing but white space is left are dropped. Ids must be
+    unique; a repeated row is returned once.
+    """
+    @F.pandas_udf("string")
+    def text(kept):
+        return kept.map(lambda data: data.decode("utf-8", "ignore"))
+
+    left = remove_repeats(docs, id_col, text_col, length).select(F.col(id_col), text("kept").alias(text_col))
+    columns = docs.drop(text_col).dropDuplicates([id_col])
+    return columns.join(left.dropDuplicates([id_col]).filter(F.col(text_col).rlike(r"\S")), id_col).select(*docs.columns)
