@@ -67,7 +67,7 @@ def _selected_quantiles(df: DataFrame, value_cols: Sequence[str], probs: Sequenc
             continue
         positions = sorted({int(math.floor((n - 1) * p)) + 1 for p in probs}
                            | {int(math.ceil((n - 1) * p)) + 1 for p in probs})
-        found = dict(zip(positions, (v for v, _ in select_values(vals, "_v", positions, n))))
+        found = dict(zip(positions, (v for v, _ in select_values(vals, "_v", positions))))
         for p in probs:
             h = (n - 1) * p
             lo, hi = found[int(math.floor(h)) + 1], found[int(math.ceil(h)) + 1]

@@ -1,106 +1,94 @@
 """Exact order statistics without sorting: the rows at given ranks of (value, id).
 
-Quintile scores only need, per metric, the keys at four ranks. They are found
-by narrowing, for all metrics and ranks in the same few passes: approximate
-percentiles bound a value range around each target rank; one aggregation
-counts the rows below each range and inside it; the distinct values inside the
-ranges (a bounded set) are returned with their counts and the exact value
-follows on the driver. When a target falls inside a run of equal values, the
-ids of those runs are returned (or narrowed the same way when a run is huge).
-Scoring is then a comparison with a few literals: nothing is sorted or
-shuffled, and the driver only receives bounded candidate sets.
+Quintile scores only need, per metric, the keys at four ranks. Each is found by
+narrowing a range: one pass counts the rows in equal parts of every range, and
+the part that holds the wanted rank becomes the next range, until its smallest
+and largest value are the same. Among equal values the id is found the same way,
+in whole numbers. A pass returns at most ``PARTS`` counts per rank, however many
+rows there are and however many of them are tied; nothing is sorted or collected.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ACCURACY = 10_000
-# Largest number of candidate values (or ids) returned to the driver in one pass.
-MAX_CANDIDATES = 2_000_000
-
-
-def _stack(df: DataFrame, cols: Sequence[str], id_col: str | None) -> DataFrame:
-    items = ", ".join(f"'{c}', cast(`{c}` as double)" for c in cols)
-    keep = [id_col] if id_col else []
-    return df.select(*keep, F.expr(f"stack({len(cols)}, {items}) as (_m, _v)")).filter(F.col("_v").isNotNull())
-
-
-def _value_ranks(df: DataFrame, targets: Mapping[str, Sequence[int]]) -> dict[str, list[tuple[float, int, int]]]:
-    """For every column and 1-based target rank: (value, rows below value, rows equal to value)."""
-    cols = list(targets)
-    stats = df.agg(F.count(F.lit(1)).alias("_n"),
-                   *[F.count(F.col(c)).alias(f"n_{c}") for c in cols],
-                   *[F.min(F.col(c).cast("double")).alias(f"mn_{c}") for c in cols],
-                   *[F.max(F.col(c).cast("double")).alias(f"mx_{c}") for c in cols]).first()
-    margin = 4.0 / ACCURACY
-    probs = {}
-    for c in cols:
-        n = stats[f"n_{c}"]
-        probs[c] = [min(1.0, max(0.0, (t - 1) / max(n - 1, 1) + s)) for t in targets[c] for s in (-margin, margin)]
-    q = df.agg(*[F.percentile_approx(F.col(c).cast("double"), probs[c], ACCURACY).alias(c) for c in cols]).first()
-    ranges = {c: list(zip(q[c][0::2], q[c][1::2])) for c in cols}
-    out: dict[str, list] = {c: [None] * len(targets[c]) for c in cols}
-    for attempt in range(2):
-        todo = [(c, i) for c in cols for i in range(len(targets[c])) if out[c][i] is None]
-        if not todo:
-            break
-        if attempt == 1:
-            for c, i in todo:
-                ranges[c][i] = (stats[f"mn_{c}"], stats[f"mx_{c}"])
-        counts = df.agg(*[F.count_if(F.col(c).cast("double") < F.lit(ranges[c][i][0])).alias(f"b{k}")
-                          for k, (c, i) in enumerate(todo)],
-                        *[F.count_if(F.col(c).cast("double").between(F.lit(ranges[c][i][0]), F.lit(ranges[c][i][1])))
-                          .alias(f"w{k}") for k, (c, i) in enumerate(todo)]).first()
-        if sum(counts[f"w{k}"] for k in range(len(todo))) > MAX_CANDIDATES:
-            raise ValueError("candidate ranges too large; raise ACCURACY")
-        stacked = _stack(df, cols, None)
-        cond = None
-        for c, i in todo:
-            lo, hi = ranges[c][i]
-            cc = (F.col("_m") == c) & F.col("_v").between(F.lit(lo), F.lit(hi))
-            cond = cc if cond is None else cond | cc
-        values: dict[str, list] = {c: [] for c in cols}
-        for m, v, n in stacked.filter(cond).groupBy("_m", "_v").agg(F.count(F.lit(1))).collect():
-            values[m].append((v, n))
-        for k, (c, i) in enumerate(todo):
-            lo, hi = ranges[c][i]
-            run = counts[f"b{k}"]
-            t = targets[c][i]
-            for v, n in sorted(x for x in values[c] if lo <= x[0] <= hi):
-                if run + n >= t:
-                    if run < t:
-                        out[c][i] = (v, run, n)
+PARTS = 1024
+
+
+@dataclass
+class _Search:
+    """One wanted rank: ``low`` to ``high`` holds it, with ``below`` rows under the range."""
+
+    key: Column
+    among: Column
+    rank: int
+    whole: bool
+    low: Any = None
+    high: Any = None
+    below: int = 0
+
+    def part(self) -> Column:
+        """Number of the equal part of the range that a row lies in."""
+        if self.whole:  # ids may use the full range of a long
+            step = (int(self.high) - int(self.low)) // PARTS + 1
+            return F.floor((self.key.cast("decimal(20,0)") - F.lit(self.low).cast("decimal(20,0)")) / F.lit(step).cast("decimal(20,0)")
+                           ).cast("int")
+        width = self.high / PARTS - self.low / PARTS
+        if width <= 0:  # the range is too narrow to divide
+            return (self.key > F.lit(self.low)).cast("int")
+        return F.least(F.floor((self.key / PARTS - F.lit(self.low / PARTS)) / F.lit(width) * PARTS), F.lit(PARTS - 1)).cast("int")
+
+
+def _narrowed(df: DataFrame, searches: list[_Search]) -> list[_Search]:
+    """Search all ranks together until each range is one value."""
+    ends = df.agg(*[f(F.when(s.among, s.key)).alias(f"{n}{i}") for i, s in enumerate(searches) for n, f in (("a", F.min), ("b", F.max))]).first()
+    for i, s in enumerate(searches):
+        s.low, s.high = ends[f"a{i}"], ends[f"b{i}"]
+        if s.low is None:
+            raise ValueError("there is no row to rank")
+    while open_ := [i for i, s in enumerate(searches) if s.low != s.high]:
+        inside = [F.when(s.among & s.key.between(F.lit(s.low), F.lit(s.high)),
+                         F.struct(F.lit(i).alias("i"), s.part().alias("part"), *[
+                             (s.key if s.whole == whole else F.lit(None)).cast(kind).alias(name)
+                             for name, whole, kind in (("id", True, "long"), ("value", False, "double"))]))
+                  for i in open_ for s in (searches[i],)]
+        counts = (df.select(F.explode(F.array_compact(F.array(*inside))).alias("r")).groupBy("r.i", "r.part")
+                  .agg(F.count("*").alias("n"), *[f(F.col(f"r.{c}")).alias(f"{c}_{f.__name__}") for c in ("id", "value") for f in (F.min, F.max)]))
+        found: dict[int, list] = {i: [] for i in open_}
+        for row in counts.collect():
+            found[row["i"]].append(row)
+        for i in open_:
+            s, name = searches[i], "id" if searches[i].whole else "value"
+            for row in sorted(found[i], key=lambda r: r["part"]):
+                s.low, s.high = row[f"{name}_min"], row[f"{name}_max"]
+                if s.below + row["n"] >= s.rank:
                     break
-                run += n
-    return out
+                s.below += row["n"]
+    return searches
+
+
+def select_values(df: DataFrame, col: str, targets: Sequence[int]) -> list[tuple[float, int]]:
+    """(value, rows strictly below it) at each 1-based rank of ``col``; nulls are not ranked."""
+    value = F.col(col).cast("double")
+    return [(s.low, s.below) for s in _narrowed(df, [_Search(value, value.isNotNull(), t, False) for t in targets])]
 
 
 def order_statistics_many(df: DataFrame, targets: Mapping[str, Sequence[int]], id_col: str) -> dict[str, list]:
-    """(value, id) keys at the given 1-based ranks of the order (value, id), for several columns."""
-    values = _value_ranks(df, targets)
-    keys: dict[str, list] = {c: [None] * len(targets[c]) for c in targets}
-    small, large = [], []
-    for c, found in values.items():
-        for i, (v, below, ties) in enumerate(found):
-            (small if ties <= MAX_CANDIDATES // max(1, len(targets) * 4) else large).append((c, i, v, below))
-    if small:
-        cond = None
-        for c, _i, v, _b in small:
-            cc = F.col(c).cast("double") == F.lit(v)
-            cond = cc if cond is None else cond | cc
-        cols = list(targets)
-        rows = df.filter(cond).select(id_col, *[F.col(c).cast("double").alias(c) for c in cols]).collect()
-        for c, i, v, below in small:
-            ids = sorted(r[id_col] for r in rows if r[c] == v)
-            keys[c][i] = (v, ids[targets[c][i] - below - 1])
-    for c, i, v, below in large:
-        ties = df.filter(F.col(c).cast("double") == F.lit(v)).select(F.col(id_col).alias("_id"))
-        (idv, _b, _n), = _value_ranks(ties, {"_id": [targets[c][i] - below]})["_id"]
-        keys[c][i] = (v, int(idv))
+    """(value, id) keys at the given 1-based ranks of the order (value, id), for several columns.
+
+    Ids are whole numbers.
+    """
+    wanted = [(c, F.col(c).cast("double"), t) for c, ranks in targets.items() for t in ranks]
+    values = _narrowed(df, [_Search(v, v.isNotNull(), t, False) for _, v, t in wanted])
+    ties = _narrowed(df, [_Search(F.col(id_col), v == F.lit(s.low), t - s.below, True) for (_, v, t), s in zip(wanted, values)])
+    keys: dict[str, list] = {c: [] for c in targets}
+    for (c, _, _), value, tie in zip(wanted, values, ties):
+        keys[c].append((value.low, tie.low))
     return keys
 
 
@@ -109,13 +97,7 @@ def order_statistics(df: DataFrame, value_col: str, id_col: str, ranks: Sequence
     return order_statistics_many(df, {value_col: list(ranks)}, id_col)[value_col]
 
 
-def select_values(df: DataFrame, col: str, targets: list[int], n: int | None = None) -> list[tuple]:
-    """(value, rows strictly below it) at each 1-based rank of ``col`` alone (ties irrelevant)."""
-    found = _value_ranks(df, {col: targets})[col]
-    return [(v, below) for v, below, _ties in found]
-
-
-def rank_at_least(value: str, id_col: str, key: tuple) -> F.Column:
+def rank_at_least(value: str, id_col: str, key: tuple) -> Column:
     """True for rows whose (value, id) is at or after ``key`` in the order."""
     v, i = key
     return ((F.col(value).cast("double") > F.lit(v))
