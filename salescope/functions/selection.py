@@ -78,6 +78,11 @@ def select_values(df: DataFrame, col: str, targets: Sequence[int]) -> list[tuple
     return [(s.low, s.below) for s in _narrowed(df, [_Search(value, value.isNotNull(), t, False) for t in targets])]
 
 
+def smallest_keys(df: DataFrame, key: Column, classes: Sequence[tuple[Column, int]]) -> list[int]:
+    """The whole-number ``key`` at each wanted 1-based rank among the rows that meet its condition."""
+    return [s.low for s in _narrowed(df, [_Search(key, among, rank, True) for among, rank in classes])]
+
+
 def order_statistics_many(df: DataFrame, targets: Mapping[str, Sequence[int]], id_col: str) -> dict[str, list]:
     """(value, id) keys at the given 1-based ranks of the order (value, id), for several columns.
 

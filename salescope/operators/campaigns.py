@@ -194,25 +194,27 @@ def ab_test(results: DataFrame, alpha: float = 0.05) -> DataFrame:
 
     Medians are exact and distributed; everything else is one aggregation per
     (experiment, arm); p-values are computed on the one-row-per-experiment result.
+    When both arms are constant, t, df and p-value are null and the result is not
+    significant; a zero mean of arm A leaves ``diff_pct`` null.
     """
     vals = results.filter(F.col("value").isNotNull() & F.col("arm").isin("A", "B")).select(
         "experiment_id", "arm", F.col("value").cast("double").alias("value"))
     vals = vals.withColumn("_id", F.monotonically_increasing_id())
     med = exact_medians(vals, ["value"], ["experiment_id", "arm"], tie_col="_id").withColumnRenamed("value", "_med")
-    z = vals.join(F.broadcast(med), ["experiment_id", "arm"]).withColumn("_z", F.abs(F.col("value") - F.col("_med")))
+    z = vals.join(med, ["experiment_id", "arm"]).withColumn("_z", F.abs(F.col("value") - F.col("_med")))
     arms = z.groupBy("experiment_id", "arm").agg(
         F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"), F.var_samp("value").alias("var"),
-        F.avg("_z").alias("zbar"), F.sum(F.col("_z") * F.col("_z")).alias("zsq"))
+        F.avg("_z").alias("zbar"), (F.var_pop("_z") * F.count(F.lit(1))).alias("zss"))
 
     def arm(a: str) -> DataFrame:
         return arms.filter(F.col("arm") == a).select(
-            "experiment_id", *[F.col(c).alias(f"{c}_{a.lower()}") for c in ("n", "mean", "var", "zbar", "zsq")])
+            "experiment_id", *[F.col(c).alias(f"{c}_{a.lower()}") for c in ("n", "mean", "var", "zbar", "zss")])
 
     both = arm("A").join(arm("B"), "experiment_id").filter((F.col("n_a") >= 2) & (F.col("n_b") >= 2))
     n_tot = F.col("n_a") + F.col("n_b")
     zbar = (F.col("n_a") * F.col("zbar_a") + F.col("n_b") * F.col("zbar_b")) / n_tot
     between = F.col("n_a") * (F.col("zbar_a") - zbar) ** 2 + F.col("n_b") * (F.col("zbar_b") - zbar) ** 2
-    within = (F.col("zsq_a") - F.col("n_a") * F.col("zbar_a") ** 2) + (F.col("zsq_b") - F.col("n_b") * F.col("zbar_b") ** 2)
+    within = F.col("zss_a") + F.col("zss_b")
     levene_w = F.when(within > 0, (n_tot - 2) * between / within)
     both = both.withColumn("_levene_p", f_test_p_value(levene_w, F.lit(1.0), (n_tot - 2).cast("double")))
     equal_var = F.coalesce(F.col("_levene_p") > alpha, F.lit(False))
@@ -220,12 +222,12 @@ def ab_test(results: DataFrame, alpha: float = 0.05) -> DataFrame:
     se_pooled = F.sqrt(pooled * (1.0 / F.col("n_a") + 1.0 / F.col("n_b")))
     va, vb = F.col("var_a") / F.col("n_a"), F.col("var_b") / F.col("n_b")
     se_welch = F.sqrt(va + vb)
-    df_welch = (va + vb) ** 2 / (va ** 2 / (F.col("n_a") - 1) + vb ** 2 / (F.col("n_b") - 1))
+    df_welch = F.try_divide((va + vb) ** 2, va ** 2 / (F.col("n_a") - 1) + vb ** 2 / (F.col("n_b") - 1))
     out = both.withColumn("equal_var", equal_var).withColumns({
-        "t": (F.col("mean_a") - F.col("mean_b")) / F.when(F.col("equal_var"), se_pooled).otherwise(se_welch),
+        "t": F.try_divide(F.col("mean_a") - F.col("mean_b"), F.when(F.col("equal_var"), se_pooled).otherwise(se_welch)),
         "df": F.when(F.col("equal_var"), (n_tot - 2).cast("double")).otherwise(df_welch)})
     out = out.withColumn("p_value", t_test_p_value(F.col("t"), F.col("df")))
     return out.select(
         "experiment_id", "n_a", "n_b", "mean_a", "mean_b", "equal_var", "t", "df", "p_value",
-        ((F.col("mean_b") - F.col("mean_a")) / F.col("mean_a") * 100).alias("diff_pct"),
+        (F.try_divide(F.col("mean_b") - F.col("mean_a"), F.col("mean_a")) * 100).alias("diff_pct"),
         F.coalesce(F.col("p_value") < alpha, F.lit(False)).alias("significant"))

@@ -14,11 +14,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from salescope.functions.selection import smallest_keys
 from salescope.functions.session import scratch_path
 from salescope.functions.vectors import assemble
 
@@ -26,10 +28,18 @@ FEATURES = ["recency", "frequency", "monetary"]
 HOLDOUT_SHARE = 0.2
 
 
-def holdout_flag(seed: int = 42, share: float = HOLDOUT_SHARE) -> F.Column:
-    """A reproducible uniform draw per customer: true for about ``share`` of every class."""
-    u = F.pmod(F.xxhash64(F.lit(seed), F.lit("holdout"), F.col("customer_id")), F.lit(1_000_000)) / 1_000_000.0
-    return u < share
+def with_holdout(customers: DataFrame, seed: int = 42, share: float = HOLDOUT_SHARE) -> DataFrame:
+    """Add ``in_holdout``: a reproducible random ``share`` of each class of ``churned``, rounded.
+
+    Every class keeps at least one customer for training.
+    """
+    draw = F.xxhash64(F.lit(seed), F.lit("holdout"), F.col("customer_id"))
+    sizes = {r["churned"]: min(round(share * r["count"]), r["count"] - 1) for r in customers.groupBy("churned").count().collect()}
+    classes = [(F.col("churned") == label, n) for label, n in sizes.items() if n and label is not None]
+    held = F.lit(False)
+    for (among, _), last in zip(classes, smallest_keys(customers, draw, classes) if classes else []):
+        held = held | (among & (draw <= F.lit(last)))
+    return customers.withColumn("in_holdout", F.coalesce(held, F.lit(False)))
 
 
 @dataclass
@@ -47,9 +57,27 @@ class ChurnFit:
                               .cast("double")).alias("holdout_accuracy"))
 
 
+def confusion(scored: DataFrame) -> DataFrame:
+    """One row over the holdout: how often ``churn_probability`` of at least 0.5 was right and wrong."""
+    told, churned = F.col("churn_probability") >= 0.5, F.col("churned") == 1
+    counts = scored.filter("in_holdout").agg(
+        F.count(F.lit(1)).alias("holdout"), F.count_if(churned & told).alias("true_churned"),
+        F.count_if(~churned & told).alias("false_churned"), F.count_if(churned & ~told).alias("missed"),
+        F.count_if(~churned & ~told).alias("true_active"))
+    right = (F.col("true_churned") + F.col("true_active")).cast("double")
+    return counts.withColumn("accuracy", F.coalesce(F.try_divide(right, F.col("holdout")), F.lit(0.0)))
+
+
+def score_saved(path: str, customers: DataFrame, features: list[str] | None = None) -> DataFrame:
+    """Score customers with a model kept at ``path``, without fitting: ``customer_id``, ``churned``,
+    ``churn_probability`` and, where the input has it, ``in_holdout``."""
+    data = assemble(customers, list(features or FEATURES))
+    kept = [c for c in ("customer_id", "churned", "in_holdout") if c in customers.columns]
+    return PipelineModel.load(path).transform(data).select(*kept, vector_to_array("probability")[1].alias("churn_probability"))
+
+
 def _prepare(profiles: DataFrame, features: list[str], seed: int) -> DataFrame:
-    return assemble(profiles.select("customer_id", "churned", *features)
-                    .withColumn("in_holdout", holdout_flag(seed)), features)
+    return assemble(with_holdout(profiles.select("customer_id", "churned", *features), seed), features)
 
 
 def _single_class(data: DataFrame) -> bool:

@@ -87,6 +87,10 @@ def category_transitions_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return products.category_transitions(sales_from(spark, base_dir))
 
 
+def product_abc_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return products.product_abc(sales_from(spark, base_dir))
+
+
 def next_category_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return products.next_category(products.category_transitions(sales_from(spark, base_dir)))
 

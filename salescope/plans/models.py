@@ -3,9 +3,11 @@ clustering, projections and anomaly detection."""
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salescope.functions.session import output_root
 from salescope.operators import baskets, churn, clustering, outliers
 from salescope.plans.baskets import product_rules
 from salescope.plans.common import profiles_from, sales_from
@@ -19,6 +21,20 @@ def churn_logistic_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return churn.churn_logistic(profiles_from(spark, base_dir)).scored
 
 
+def churn_model_evaluation_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Holdout results of both churn models, from the scores of the models as kept under ``out_dir``."""
+    root = out_dir or f"{output_root(spark)}/churn_models"
+    profiles, rows = profiles_from(spark, base_dir), []
+    for name, fit in (("forest", churn.churn_forest(profiles)), ("logistic", churn.churn_logistic(profiles))):
+        if fit.model is None:  # every customer has the same label
+            scored = fit.scored.limit(0)
+        else:
+            PipelineModel([fit.model]).write().overwrite().save(f"{root}/{name}")
+            scored = churn.score_saved(f"{root}/{name}", churn.with_holdout(profiles), fit.features)
+        rows.append(churn.confusion(scored).select(F.lit(name).alias("model"), "*"))
+    return rows[0].unionByName(rows[1])
+
+
 def churn_drivers_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return churn.churn_drivers(churn.churn_logistic(profiles_from(spark, base_dir)))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salescope.functions.session import output_root, read_table, write_table
 from salescope.sources import uploads
@@ -33,6 +34,16 @@ def upload_rejects_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return uploads.upload_rejects(uploads.classify_upload_rows(*_inputs(spark, base_dir)))
 
 
+def upload_quarantine_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected lines per file and reason, next to the number of lines the file has."""
+    files, rows = _inputs(spark, base_dir)
+    rejected = (uploads.upload_rejects(uploads.classify_upload_rows(files, rows)).groupBy("file_id", "reason")
+                .agg(F.count(F.lit(1)).alias("rejected")))
+    sizes = rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("file_lines"))
+    return (rejected.join(files.select("file_id", "file_name"), "file_id").join(sizes, "file_id")
+            .select("file_id", "file_name", "reason", "rejected", "file_lines"))
+
+
 def sales_file_load_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole load: classify every line once, write the clean sales and the quarantine
     (a rerun replaces both), and return the loaded lines."""

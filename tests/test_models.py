@@ -223,3 +223,32 @@ def test_rhythm_on_distinct_times(spark):
     assert rhythm_anomalies(sales).count() == 0
     flagged = rhythm_anomalies(sales, distinct_times=True).collect()
     assert len(flagged) == 1 and flagged[0].last_gap == 100
+
+
+def test_rare_class_is_split_and_trained(spark):
+    rows = [(i, 10 + i % 90, 3, 50.0, 0) for i in range(400)] + [(1000 + i, 300, 1, 5.0, 1) for i in range(2)]
+    customers = spark.createDataFrame(rows, "customer_id long, recency long, frequency long, monetary double, churned int")
+    held = {(r.churned, r.in_holdout): r["count"] for r in churn.with_holdout(customers).groupBy("churned", "in_holdout").count().collect()}
+    assert held == {(0, True): 80, (0, False): 320, (1, False): 2}
+    scored = churn.churn_forest(customers, num_trees=10).scored
+    assert scored.filter("churned = 1").agg(F.min("churn_probability")).first()[0] > 0.5
+
+
+def test_kept_models_score_like_the_fitted_ones(spark, sf001, tmp_path):
+    rows = {r.model: r for r in jobs.churn_model_evaluation_job(spark, sf001, str(tmp_path)).collect()}
+    for name, least in (("forest", 0.95), ("logistic", 0.9)):
+        r = rows[name]
+        assert r.holdout == r.true_churned + r.false_churned + r.missed + r.true_active and r.accuracy >= least
+    customers = profiles_from(spark, sf001)
+    fitted = churn.churn_forest(customers).scored.select("customer_id", F.col("churn_probability").alias("p"))
+    saved = churn.score_saved(str(tmp_path / "forest"), customers)
+    assert saved.join(fitted, "customer_id").filter("abs(churn_probability - p) > 1e-9").count() == 0
+
+
+def test_centres_are_the_members_means(spark, sf001):
+    centres = {r.cluster: r for r in jobs.kmeans_centres_job(spark, sf001).collect()}
+    members = jobs.kmeans_segments_job(spark, sf001).join(profiles_from(spark, sf001), "customer_id").toPandas()
+    assert centres.keys() == set(members.cluster)
+    for cluster, rows in members.groupby("cluster"):
+        assert centres[cluster].customers == len(rows)
+        assert centres[cluster].monetary == pytest.approx(rows.monetary.astype(float).mean())
