@@ -10,16 +10,19 @@ rows that took no part in training, and their calibrated outputs are combined.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 CONTENT = 1024  # buckets of the content n-grams
 SOURCES, LANGUAGES = 32, 8  # buckets of the metadata values
 SLICE = 1 << 20
+PART = 250  # texts looked at together
 ROUNDS = 4
 CONFIDENT = 0.95
 
@@ -123,10 +126,18 @@ def co_train(views: list[np.ndarray], labels: np.ndarray) -> Model:
     return Model(fitted, Classifier.fit(outputs, labels[held]))
 
 
-def _views(texts: pd.Series, sources: pd.Series, langs: pd.Series) -> list[np.ndarray]:
+def _views(texts: list, sources: list, langs: list) -> list[np.ndarray]:
     rows = [(t or "", s, g) for t, s, g in zip(texts, sources, langs)]
-    return [np.stack([content_view(t) for t, _, _ in rows]), np.stack([page_view(*r) for r in rows])] if rows else [
-        np.zeros((0, CONTENT), np.float32), np.zeros((0, 12 + SOURCES + LANGUAGES), np.float32)]
+    return [np.array([content_view(t) for t, _, _ in rows], np.float32).reshape(-1, CONTENT),
+            np.array([page_view(*r) for r in rows], np.float32).reshape(-1, 12 + SOURCES + LANGUAGES)]
+
+
+def _parts(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Small parts of the batches with their views, so that few texts are unpacked at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, PART):
+            part = batch.slice(start, PART)
+            yield part, _views(*(part[c].to_pylist() for c in columns))
 
 
 def _column(docs: DataFrame, name: str) -> Column:
@@ -145,12 +156,13 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col:
     spare = F.pmod(F.xxhash64("id", F.lit("pool")), F.lit(1 << 30)) / (1 << 30) < max_unlabelled / max(n_docs, 1)
     rows = rows.join(F.broadcast(chosen), "id", "left").filter(F.col("label").isNotNull() | spare)  # at most 2 * max_labelled small rows
 
-    @F.pandas_udf("content binary, page binary")
-    def packed(texts: pd.Series, sources: pd.Series, langs: pd.Series) -> pd.DataFrame:
-        content, page = _views(texts, sources, langs)
-        return pd.DataFrame({"content": [x.astype(np.float16).tobytes() for x in content], "page": [x.tobytes() for x in page]})
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, (content, page) in _parts(batches, "text", "source", "lang"):
+            yield pa.RecordBatch.from_arrays([part["draw"], part["label"], pa.array([x.astype(np.float16).tobytes() for x in content], pa.binary()),
+                                              pa.array([x.tobytes() for x in page], pa.binary())], names=["draw", "label", "content", "page"])
 
-    found = rows.select("id", "label", packed("text", "source", "lang").alias("v")).select("id", "label", "v.*").toArrow().sort_by("id")
+    rows = rows.select(F.xxhash64("id").alias("draw"), "label", "text", "source", "lang")
+    found = rows.mapInArrow(packed, "draw long, label int, content binary, page binary").toArrow().sort_by("draw")
     views = [np.frombuffer(b"".join(found[c].to_pylist()), t).astype(np.float32).reshape(len(found), -1)
              for c, t in (("content", np.float16), ("page", np.float32))] if len(found) else _views([], [], [])
     return co_train(views, found["label"].fill_null(-1).to_numpy())
@@ -163,10 +175,11 @@ def scored(docs: DataFrame, model: Model, text_col: str = "text", source_col: st
     Texts that are null or have no visible character get 0. Missing metadata
     columns count as null.
     """
-    @F.pandas_udf("double")
-    def score(texts: pd.Series, sources: pd.Series, langs: pd.Series) -> pd.Series:
-        out = [model.score(_views(*(x.iloc[i:i + 500] for x in (texts, sources, langs)))) for i in range(0, len(texts), 500)]
-        return pd.Series(np.concatenate(out) if out else np.zeros(0))
-
-    full = F.coalesce(F.col(text_col).rlike(r"\S"), F.lit(False))
-    return docs.withColumn(score_col, F.when(full, score(text_col, _column(docs, source_col), _column(docs, lang_col))).otherwise(0.0))
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, views in _parts(batches, "_text", "_source", "_lang"):
+            full = [bool(t and t.strip()) for t in part["_text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([*part.columns[:-3], pa.array(np.where(full, model.score(views), 0.0))], names=names)
+
+    names = [*docs.columns, score_col]
+    rows = docs.select("*", F.col(text_col).alias("_text"), _column(docs, source_col).alias("_source"), _column(docs, lang_col).alias("_lang"))
+    return rows.mapInArrow(score, StructType([*docs.schema.fields, StructField(score_col, DoubleType())]))
