@@ -45,29 +45,46 @@ _INTEGER_RE = r"^[+-]?[0-9]+$"
 _DECIMAL_RE = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
 
-def _split_outside_quotes(sep: str) -> str:
-    # a separator followed by an even number of double quotes up to the end of
-    # the line is outside any quoted field
-    return sep + r'(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
-
 def csv_separator(header: Column) -> Column:
     """';' when the header line contains one, else ','."""
     return F.when(F.instr(header, ";") > 0, F.lit(";")).otherwise(F.lit(","))
 
 
+_QUOTED = r'"((?:[^"]++|"")*+)"'
+
+
 def split_csv_line(line: Column, sep: Column) -> Column:
-    """Fields of a csv line: quoted fields keep separators, lose their enclosing
-    quotes, and a doubled quote inside stands for one. Nothing is trimmed."""
-    parts = (F.when(sep == ";", F.split(line, _split_outside_quotes(";"), -1))
-             .otherwise(F.split(line, _split_outside_quotes(","), -1)))
+    """Fields of a csv line, read from left to right.
+
+    A field that starts with a double quote runs to its closing quote and may hold
+    separators; its enclosing quotes go and a doubled quote inside stands for one.
+    Quotes elsewhere, or without a closing one, are ordinary characters. Nothing
+    is trimmed.
+    """
+    def fields(s: str) -> Column:
+        return F.regexp_extract_all(F.concat(F.lit(s), line), F.lit(f"{s}((?:{_QUOTED})?+[^{s}]*)"), F.lit(1))
 
     def unquote(f: Column) -> Column:
-        quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-        inner = F.substring(f, F.lit(2), F.length(f) - 2)
-        return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
+        whole = rf"(?s)^{_QUOTED}(.*)$"
+        return F.when(f.rlike(whole), F.concat(F.replace(F.regexp_extract(f, whole, 1), F.lit('""'), F.lit('"')),
+                                               F.regexp_extract(f, whole, 2))).otherwise(f)
+
+    return F.transform(F.when(sep == ";", fields(";")).otherwise(fields(",")), unquote)
+
+
+class _Number(str):
+    """A number as written."""
+
 
-    return F.transform(parts, unquote)
+def _json_text(value) -> str:
+    """A nested value as JSON, with its numbers as they were written."""
+    if isinstance(value, _Number):
+        return value
+    if isinstance(value, list):
+        return f"[{', '.join(map(_json_text, value))}]"
+    if isinstance(value, dict):
+        return f"{{{', '.join(f'{json.dumps(k, ensure_ascii=False)}: {_json_text(v)}' for k, v in value.items())}}}"
+    return json.dumps(value, ensure_ascii=False)
 
 
 def _json_object(line: str | None) -> dict | None:
@@ -78,7 +95,7 @@ def _json_object(line: str | None) -> dict | None:
         raise ValueError("not JSON")
 
     try:
-        obj = json.loads(line, parse_float=str, parse_int=str, parse_constant=reject_constant)
+        obj = json.loads(line, parse_float=_Number, parse_int=_Number, parse_constant=reject_constant)
     except (ValueError, RecursionError):
         return None
     if not isinstance(obj, dict):
@@ -87,10 +104,8 @@ def _json_object(line: str | None) -> dict | None:
     for k, v in obj.items():
         if v is None or isinstance(v, str):
             out[k] = v
-        elif v is True or v is False:
-            out[k] = "true" if v else "false"
         else:
-            out[k] = json.dumps(v, ensure_ascii=False)
+            out[k] = _json_text(v)
     return out
 
 

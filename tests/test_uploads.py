@@ -12,6 +12,7 @@ import pandas as pd
 import pytest
 
 from salescope.plans import uploads as jobs
+from salescope.sources import uploads
 from salescope.sources.uploads import FIELD_ALIASES, _json_object
 from tests.conftest import assert_frame_matches
 
@@ -207,3 +208,15 @@ def test_quoted_csv_fields(spark):
     from salescope.sources.uploads import parse_csv_uploads
     got = {r.row_no: (list(r.fields), r.matches_header) for r in parse_csv_uploads(files, rows).collect()}
     assert got == {1: (["7", 'P"1;x', "1,5"], True), 2: (["7", "P2"], False)}
+
+
+def test_quotes_inside_fields_and_nested_numbers(spark):
+    lines = {1: ('7;5" pipe;3', ["7", '5" pipe', "3"]), 2: ('"a;""b""";;"open;x', ['a;"b"', "", '"open', "x"]), 3: ("", [""]),
+             4: ('"' + "x;" * 50_000 + '";2', ["x;" * 50_000, "2"]), 5: ('"a"b;c"d"', ["ab", 'c"d"'])}
+    files = spark.createDataFrame([(1, "csv", "a;b;c"), (2, "json", None)], "file_id long, file_format string, header string")
+    rows = spark.createDataFrame([(1, n, line) for n, (line, _) in lines.items()] + [
+        (2, 1, '{"a": [1, 2.50, {"b": 1e5, "c": "1.0"}], "d": 1.10, "e": null, "f": [true, null]}')], "file_id long, row_no int, line string")
+    got = {r.row_no: r.fields for r in uploads.parse_csv_uploads(files, rows).collect()}
+    assert got == {n: fields for n, (_, fields) in lines.items()}
+    values = uploads.parse_json_uploads(files, rows).first()["values"]
+    assert values == {"a": '[1, 2.50, {"b": 1e5, "c": "1.0"}]', "d": "1.10", "e": None, "f": "[true, null]"}
