@@ -189,25 +189,27 @@ def arima_forecast(y: np.ndarray, h: int, p_max: int = 2, d_max: int = 1, q_max:
                    fallback=(1, 1, 1), z: float = Z95):
     """Lowest-AIC ARIMA over the grid (failed fits skipped, else the fallback order).
 
+    All orders are judged on the residuals of the same months, those that every
+    order has, so the choice does not depend on the unit of ``y``.
     Returns (order, yhat, lower, upper) for the h future steps.
     """
     y = np.asarray(y, dtype=float)
     if np.all(y == y[0]):
         v = np.full(h, y[0])
         return (0, 0, 0), v, v.copy(), v.copy()
-    best = None
+    best, months = None, len(y) - d_max - p_max
     for d in range(d_max + 1):
         for p in range(p_max + 1):
             for q in range(q_max + 1):
                 try:
-                    fit = _arima_fit(y, p, d, q)
+                    fit = _arima_fit(y, p, d, q, months)
                 except (ValueError, np.linalg.LinAlgError, FloatingPointError):
                     continue
                 if fit is not None and (best is None or fit[0] < best[0]):
                     best = fit
     if best is None:
         try:
-            best = _arima_fit(y, *fallback)
+            best = _arima_fit(y, *fallback, months)
         except (ValueError, np.linalg.LinAlgError):
             best = None
         if best is None:
@@ -230,7 +232,7 @@ def _stable(coefs: np.ndarray) -> bool:
     return bool(np.all(np.abs(np.linalg.eigvals(companion)) < 1.0))
 
 
-def _arima_fit(y: np.ndarray, p: int, d: int, q: int):
+def _arima_fit(y: np.ndarray, p: int, d: int, q: int, months: int):
     w = _difference(y, d)
     mean = float(w.mean()) if d == 0 else 0.0
     wc = w - mean
@@ -243,11 +245,11 @@ def _arima_fit(y: np.ndarray, p: int, d: int, q: int):
     if len(e) < 3 or not np.all(np.isfinite(e)):
         return None
     with np.errstate(all="ignore"):
-        sigma2 = float((e ** 2).mean())
-    if sigma2 <= 0 or not np.isfinite(sigma2):
+        sigma2, judged = float((e ** 2).mean()), float((e[-months:] ** 2).mean())
+    if min(sigma2, judged) <= 0 or not np.isfinite(sigma2):
         return None
     k = p + q + 1 + (1 if d == 0 else 0)
-    aic = len(e) * math.log(sigma2) + 2 * k
+    aic = min(months, len(e)) * math.log(judged) + 2 * k
     return aic, (p, d, q), ar, ma, mean, sigma2
 
 
@@ -284,11 +286,13 @@ def _nelder_mead(f, x0: np.ndarray, iters: int = 200, step: float = 0.1) -> np.n
 def sarima_forecast(y: np.ndarray, h: int, period: int = 12, z: float = Z95):
     """(1,1,1)(1,1,1,period) by conditional sum of squares; None when the fit fails.
 
+    A series that leaves no more residuals than the model has parameters fails.
+
     Returns (yhat, lower, upper) for the h future steps.
     """
     y = np.asarray(y, dtype=float)
     w = _difference(y, 1, 1, period)
-    if len(w) < period + 4:
+    if len(w) - (period + 1) <= 4:
         return None
     scale = max(float(np.abs(w).max()), 1.0)
     ws = w / scale

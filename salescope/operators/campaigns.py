@@ -14,17 +14,20 @@ from salescope.operators.scoring import SEGMENTS
 
 # Fixed campaign goal and three ideas per segment (our own wording).
 PLAYBOOK = {
-    "Champions": ("Keep the best customers engaged and turn them into advocates.",
-                  ["Early access to new products", "Referral rewards", "Personal thank-you offers"]),
-    "Potential Champions": ("Raise purchase frequency to reach champion level.",
-                            ["Loyalty points on the next purchase", "Bundles of favourite categories",
-                             "Membership upgrade invitation"]),
-    "Loyal": ("Grow basket value of steady buyers.",
-              ["Cross-sell related products", "Volume discounts", "Seasonal reminders"]),
-    "At Risk": ("Win back customers whose buying is fading.",
-                ["Time-limited discount", "Survey on recent experience", "Reminder of past favourites"]),
-    "Lost": ("Reactivate lapsed customers at low cost.",
-             ["Reactivation coupon", "New product announcement", "Low-cost email win-back series"]),
+    "Champions": ("Thank the customers who carry the business, and let them bring in others.",
+                  ["Invite them to test a range before it is on sale", "Give a voucher for every friend who orders",
+                   "Send a handwritten card with their anniversary order"]),
+    "Potential Champions": ("Turn good customers into regular ones.",
+                            ["Offer free delivery on the third order of a quarter", "Suggest a refill when the last purchase runs out",
+                             "Open a members' price list to them for a month"]),
+    "Loyal": ("Let steady buyers discover more of the range.",
+              ["Show what goes with their usual products", "Add a sample from a neighbouring category", "Price packs of six below six singles"]),
+    "At Risk": ("Find out what went wrong, and make coming back easy.",
+                ["Ask one question about the last order", "Hold a credit for them that ends with the month",
+                 "Offer a call with the store they used to visit"]),
+    "Lost": ("Check cheaply who can still be reached.",
+             ["Send one e-mail with the best offer of the year", "Show what has changed since their last visit",
+              "Stop writing to those who do not open it"]),
 }
 # Margin used when the audience has no revenue.
 FALLBACK_MARGIN = 0.25
