@@ -8,6 +8,7 @@ header, every later row as text values keyed by header name.
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import re
 import zipfile
@@ -44,7 +45,31 @@ def _first_sheet_path(z: zipfile.ZipFile) -> str:
     raise ValueError("first sheet not found")
 
 
-def _cell_text(cell, shared: list[str]) -> str | None:
+# Number formats that show a date or time and are known by number alone.
+_DATE_FORMATS = {*range(14, 23), *range(45, 48)}
+_LITERAL = re.compile(r'"[^"]*"|\\.|\[[^\]]*\]')
+
+
+def _date_styles(z: zipfile.ZipFile) -> set[str]:
+    """Numbers of the cell styles that show a number as a date or time."""
+    if "xl/styles.xml" not in z.namelist():
+        return set()
+    styles = ET.fromstring(z.read("xl/styles.xml"))
+    dates = {str(n) for n in _DATE_FORMATS}
+    for own in styles.findall("m:numFmts/m:numFmt", _NS):
+        if re.search("[ymdhs]", _LITERAL.sub("", own.get("formatCode", "")).lower()):
+            dates.add(own.get("numFmtId"))
+    return {str(i) for i, style in enumerate(styles.findall("m:cellXfs/m:xf", _NS)) if style.get("numFmtId") in dates}
+
+
+def _date_text(number: str, since_1904: bool) -> str:
+    """A day count as ISO text, without a time at midnight."""
+    start = dt.datetime(1904, 1, 1) if since_1904 else dt.datetime(1899, 12, 30)
+    moment = start + dt.timedelta(seconds=round(float(number) * 86400))
+    return moment.strftime("%Y-%m-%d" if moment.time() == dt.time() else "%Y-%m-%d %H:%M:%S")
+
+
+def _cell_text(cell, shared: list[str], dates: set[str], since_1904: bool) -> str | None:
     kind = cell.get("t")
     if kind == "inlineStr":
         return "".join(t.text or "" for t in cell.iter(f"{{{_NS['m']}}}t"))
@@ -55,6 +80,8 @@ def _cell_text(cell, shared: list[str]) -> str | None:
         return shared[int(v.text)]
     if kind == "b":
         return "true" if v.text == "1" else "false"
+    if kind in (None, "n") and v.text and cell.get("s") in dates:
+        return _date_text(v.text, since_1904)
     return v.text
 
 
@@ -67,13 +94,16 @@ def workbook_rows(content: bytes) -> list[list[str | None]]:
             for si in sst.findall("m:si", _NS):
                 shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
         sheet = ET.fromstring(z.read(_first_sheet_path(z)))
+        dates = _date_styles(z)
+        settings = ET.fromstring(z.read("xl/workbook.xml")).find("m:workbookPr", _NS)
+        since_1904 = settings is not None and settings.get("date1904") in ("1", "true")
     rows = []
     for row in sheet.iter(f"{{{_NS['m']}}}row"):
         cells: dict[int, str | None] = {}
         for c in row.findall("m:c", _NS):
             m = _REF.match(c.get("r", ""))
             col = _column_index(m.group(1)) if m else len(cells)
-            cells[col] = _cell_text(c, shared)
+            cells[col] = _cell_text(c, shared, dates, since_1904)
         width = max(cells) + 1 if cells else 0
         rows.append([cells.get(i) for i in range(width)])
     return rows

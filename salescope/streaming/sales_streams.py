@@ -72,9 +72,9 @@ def monthly_sales_stream(spark: SparkSession, landing_dir: str, schema: StructTy
             return
         parts = _partials(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
         (parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(partial_path))
+         .partitionBy("month", "batch_id").parquet(partial_path))
         touched = parts.select("month").distinct()
-        all_parts = spark.read.parquet(partial_path)
+        all_parts = spark.read.schema(parts.schema).parquet(partial_path)  # a batch without valid lines writes no file
         fresh = monthly_totals(all_parts.join(touched, "month", "left_semi"))
         (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("month").parquet(totals_path))
@@ -82,7 +82,8 @@ def monthly_sales_stream(spark: SparkSession, landing_dir: str, schema: StructTy
     lines = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
              .parquet(landing_dir))
     _run(lines.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint))
-    totals = spark.read.parquet(totals_path)
+    empty = monthly_totals(_partials(spark.createDataFrame([], schema)).withColumn("batch_id", F.lit(0).cast("long")))
+    totals = spark.read.schema(empty.schema).parquet(totals_path)
     return totals.select(F.col("month").cast("date").alias("month"), "revenue", "net_profit", "lines", "units",
                          "customers")
 
@@ -125,4 +126,6 @@ def incremental_upload_load(spark: SparkSession, files_landing: str, files_schem
     catalogue = (spark.readStream.schema(files_schema).option("maxFilesPerTrigger", max_files_per_trigger)
                  .parquet(files_landing))
     _run(catalogue.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint))
-    return spark.read.parquet(sales_path).drop("batch_id")
+    nothing = uploads.classify_upload_rows(spark.createDataFrame([], files_schema), rows.limit(0))
+    sales = uploads.loaded_sales(nothing).withColumn("batch_id", F.lit(0).cast("long"))
+    return spark.read.schema(sales.schema).parquet(sales_path).drop("batch_id")

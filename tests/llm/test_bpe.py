@@ -27,7 +27,7 @@ def check(coders, text):
     ours, library = coders
     ids = ours.encode_text(text, bpe.regex.compile(bpe.PATTERN))
     assert ids == library.encode_ordinary(text), text[:80]
-    assert "".join(ours.decode([i] for i in ids)) == text
+    assert "".join(bpe.decode_stream(([i] for i in ids), ours.tokens)) == text
 
 
 @settings(max_examples=600, deadline=None)
@@ -49,7 +49,7 @@ def test_tokens_are_emitted_soon(coders):
     state, longest = ours.start, max(map(len, ours.ranks))
     for byte in b"thequickbrownfox" * 2000:
         state, _ = state.edges.get(byte) or ours._step(state, byte)
-        assert len(state.pending) < longest
+        assert len(state.ends) <= longest + bpe.LAG
 
 
 def test_tables(spark):

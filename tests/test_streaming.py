@@ -55,3 +55,14 @@ def test_monthly_totals_take_late_lines(spark):
     want = (clean_sales(first.unionByName(second)).groupBy(F.month("ts").alias("m"))
             .agg(F.count(F.lit(1)), F.sum("revenue"), F.countDistinct("customer_id")).collect())
     assert got == {r[0]: (r[1], float(r[2]), r[3]) for r in want}
+
+
+def test_first_batch_may_hold_no_valid_line(spark):
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    lines = _batch(spark, 0)
+    lines.filter("customer_id is null").write.parquet(f"{root}/landing/a")
+    empty = monthly_sales_stream(spark, f"{root}/landing/*", lines.schema, f"{root}/state", f"{root}/ckpt")
+    assert empty.count() == 0
+    lines.write.parquet(f"{root}/landing/b")
+    full = monthly_sales_stream(spark, f"{root}/landing/*", lines.schema, f"{root}/state", f"{root}/ckpt")
+    assert [(r.month.month, r.lines) for r in full.collect()] == [(3, 6)]
