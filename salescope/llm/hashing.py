@@ -22,7 +22,7 @@ class PrefixHashes:
 
     def __init__(self, data: np.ndarray, base: int = BASES[0]):
         if base not in _POWERS or len(_POWERS[base][0]) <= len(data):
-            _POWERS[base] = _powers(len(data) + (1 << 19), base)
+            _POWERS[base] = _powers(len(data) + (1 << 16), base)
         up, self.down = _POWERS[base]
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=self.sums[1:])

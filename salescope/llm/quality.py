@@ -137,7 +137,7 @@ def _parts(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[tuple[p
     for batch in batches:
         for start in range(0, batch.num_rows, PART):
             part = batch.slice(start, PART)
-            yield part, _views(*(part[c].to_pylist() for c in columns))
+            yield part, _views(*(part[c].cast(pa.string()).to_pylist() if c in part.schema.names else [None] * len(part) for c in columns))
 
 
 def _column(docs: DataFrame, name: str) -> Column:
@@ -176,10 +176,9 @@ def scored(docs: DataFrame, model: Model, text_col: str = "text", source_col: st
     columns count as null.
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, views in _parts(batches, "_text", "_source", "_lang"):
-            full = [bool(t and t.strip()) for t in part["_text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([*part.columns[:-3], pa.array(np.where(full, model.score(views), 0.0))], names=names)
+        for part, views in _parts(batches, text_col, source_col, lang_col):
+            full = [bool(t and t.strip()) for t in part[text_col].to_pylist()]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(np.where(full, model.score(views), 0.0))], names=names)
 
     names = [*docs.columns, score_col]
-    rows = docs.select("*", F.col(text_col).alias("_text"), _column(docs, source_col).alias("_source"), _column(docs, lang_col).alias("_lang"))
-    return rows.mapInArrow(score, StructType([*docs.schema.fields, StructField(score_col, DoubleType())]))
+    return docs.mapInArrow(score, StructType([*docs.schema.fields, StructField(score_col, DoubleType())]))

@@ -32,10 +32,10 @@ from pyspark.sql import functions as F
 from salescope.llm.hashing import BASES, PrefixHashes, mixed
 from salescope.llm.tables import saved
 
-PIECE = 1 << 20  # window starts handled at a time
+PIECE = 1 << 18  # window starts handled at a time
 POSITION_BITS = 24
 CROWD = 20_000  # runs of one anchor that are compared in one task
-BLOCK = 30_000  # runs sorted together
+BLOCK = 10_000  # runs sorted together
 
 # What is known of a run: undecided, undecided with rivals, covered, to be compared.
 OPEN, RIVALS, COVERED, COMPARE = range(4)
@@ -350,7 +350,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
               .agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(i, 500) for whole in batches for i in range(0, whole.num_rows, 500)):
             spans = [_merged(r or []) for r in batch[2].to_pylist()]
             texts_ = batch[1].to_pylist()
             kept = [b"".join(t[a:b] for a, b in zip([0, *(e for _, e in s)], [*(b for b, _ in s), len(t)])) for t, s in zip(texts_, spans)]
