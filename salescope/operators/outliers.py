@@ -183,8 +183,7 @@ def _cell_key(cx, cy, cz) -> F.Column:
     return ((cx + _OFF) * F.lit(1 << 42) + (cy + _OFF) * F.lit(1 << 21) + (cz + _OFF)).cast("long")
 
 
-def dbscan(points: DataFrame, cols: list[str], eps: float = 0.5, min_samples: int = 5,
-           max_iterations: int = 1000) -> DataFrame:
+def dbscan(points: DataFrame, cols: list[str], eps: float = 0.5, min_samples: int = 5) -> DataFrame:
     """DBSCAN (a point counts as its own neighbour) on a grid of cells of diameter eps.
 
     Points sharing a cell are always neighbours, so a cell is handled as one
@@ -225,7 +224,7 @@ def dbscan(points: DataFrame, cols: list[str], eps: float = 0.5, min_samples: in
     edges = (cross.join(core_pts.select("customer_id"), "customer_id", "left_semi")
              .join(core_ids, "nb_id", "left_semi")
              .select(F.col("cell").alias("src"), F.col("nb_cell").alias("dst")).distinct())
-    labels = cell_components(edges, core_pts.select("cell").distinct(), max_iterations)
+    labels = cell_components(edges, core_pts.select("cell").distinct())
     core_label = core_pts.join(labels, "cell").select("customer_id", "label")
     # border points: in a cell with a core point, or next to a core point in another cell
     same_cell = pts2.filter(~F.col("core")).join(labels, "cell").select("customer_id", "label")
@@ -243,48 +242,24 @@ def dbscan(points: DataFrame, cols: list[str], eps: float = 0.5, min_samples: in
                       F.col("label").isNull().alias("is_noise"))
 
 
-# Largest cell graph whose components are resolved on the driver.
-MAX_DRIVER_EDGES = 2_000_000
-
-
-def cell_components(edges: DataFrame, cells: DataFrame, max_iterations: int = 1000) -> DataFrame:
+def cell_components(edges: DataFrame, cells: DataFrame) -> DataFrame:
     """Connected components of the core-cell graph as (cell, label = smallest cell id).
 
-    A graph of at most MAX_DRIVER_EDGES edges is resolved with union-find on the
-    driver; a larger one by iterative minimum-label propagation on the cluster.
+    Every cell takes the smallest label among its neighbours, and then the label
+    of the cell that its label names, so that labels cross long chains in few
+    steps. It ends when no label changes. ``edges`` lists each pair both ways.
     """
-    spark = edges.sparkSession
-    if edges.limit(MAX_DRIVER_EDGES + 1).count() <= MAX_DRIVER_EDGES:
-        parent: dict[int, int] = {}
-
-        def find(v: int) -> int:
-            root = v
-            while parent.get(root, root) != root:
-                root = parent[root]
-            while parent.get(v, v) != root:
-                parent[v], v = root, parent[v]
-            return root
-
-        for src, dst in edges.collect():
-            ra, rb = find(src), find(dst)
-            if ra != rb:
-                parent[max(ra, rb)] = min(ra, rb)
-        roots = spark.createDataFrame([(v, find(v)) for v in list(parent)], "cell long, _root long")
-        return (cells.join(F.broadcast(roots), "cell", "left")
-                .select("cell", F.coalesce("_root", "cell").alias("label")))
-    labels = cells.withColumn("label", F.col("cell"))
-    for _ in range(max_iterations):
-        prop = (edges.join(labels.withColumnRenamed("cell", "src"), "src")
-                .groupBy(F.col("dst").alias("cell")).agg(F.min("label").alias("_nl")))
-        new = (labels.join(prop, "cell", "left")
-               .select("cell", F.least("label", F.coalesce("_nl", F.col("label"))).alias("label")))
-        new = new.checkpoint(eager=True)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "cell").filter(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
+    labels = cells.select("cell", F.col("cell").alias("label"))
+    while True:
+        near = (edges.join(labels.withColumnRenamed("cell", "src"), "src")
+                .groupBy(F.col("dst").alias("cell")).agg(F.min("label").alias("_near")))
+        lower = labels.join(near, "cell", "left").select("cell", F.col("label").alias("_old"), F.least("label", "_near").alias("label"))
+        named = lower.select(F.col("cell").alias("label"), F.col("label").alias("_next"))
+        labels = lower.join(named, "label", "left").select("cell", "_old", F.least("label", "_next").alias("label")).checkpoint(eager=True)
+        settled = labels.filter(F.col("label") != F.col("_old")).isEmpty()
+        labels = labels.drop("_old")
+        if settled:
+            return labels
 
 
 def density_anomalies(profiles: DataFrame, eps: float = 0.5, min_samples: int = 5) -> DataFrame:
