@@ -1,11 +1,11 @@
 """Byte-level BPE as a finite-state transducer, and a streaming decoder.
 
-The merges are compiled lazily. A state holds the bytes read since the last
-emitted token; reading a byte leads to the next state and emits the tokens that
-are now certain. A later token can start only where the rest of the read bytes
-begins some vocabulary token; what all such places agree on is certain. So
-output lags behind input by less than the longest token. Transitions are worked
-out when first met and looked up afterwards.
+The merges are compiled lazily by subset construction. A state holds the bytes
+read since the last emitted token and the places in them where a vocabulary
+token may have begun; reading a byte leads to the next state. Once some bytes
+are pending, the tokens that all these places agree on are certain and are
+emitted, so output lags behind input by a bounded number of bytes. Transitions
+are worked out when first met and looked up afterwards.
 
 Which token ends a prefix follows from its neighbours: a sequence of tokens is
 the BPE result exactly if no two neighbours would have merged across their
@@ -16,7 +16,8 @@ from __future__ import annotations
 
 import base64
 import codecs
-from collections.abc import Iterable, Iterator, Sequence
+import gc
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import cache
 
 import numpy as np
@@ -30,20 +31,24 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Entries a Python worker keeps before it starts afresh, to bound its memory.
-MAX_TRANSITIONS = 150_000
-MAX_WORDS = 200_000
-MAX_BORDERS = 300_000
+MAX_TRANSITIONS = 100_000
+MAX_WORDS = 150_000
+MAX_BORDERS = 250_000
+
+KEPT = 7  # bytes into a word up to which transitions are kept; few words share more
+LAG = 24  # pending bytes from which on certain tokens are emitted
 
 NEVER = float("inf")
 
 
 class State:
-    """``pending``: bytes read since the last emitted token; ``ends``: per place in them, the token that ends there."""
+    """``ends``: per place since the last emitted token, the token that ends there; ``open``: places where a token may
+    have begun, each with its node in the vocabulary's prefix tree."""
 
-    __slots__ = ("pending", "ends", "edges")
+    __slots__ = ("ends", "open", "edges")
 
-    def __init__(self, pending: bytes, ends: tuple):
-        self.pending, self.ends, self.edges = pending, ends, {}
+    def __init__(self, ends: tuple, open_: tuple):
+        self.ends, self.open, self.edges = ends, open_, {}
 
 
 class Transducer:
@@ -52,15 +57,27 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.beginnings = {token[:i] for token in ranks for i in range(1, len(token))}
+        self.children: dict[int, int] = {}  # node * 256 + byte: node; the root is 0
+        self.token_at: list[int | None] = [None]
+        for token, rank in ranks.items():
+            node = 0
+            for byte in token:
+                node = self.children.setdefault(node << 8 | byte, len(self.token_at))
+                if node == len(self.token_at):
+                    self.token_at.append(None)
+            self.token_at[node] = rank
         self.sides: dict[tuple[bytes, int], tuple] = {}
+        self.words: dict[str, tuple[int, ...]] = {}
+        self.borders: dict[int, bool] = {}
+        self.states: dict[tuple, State] = {}
         self.reset()
 
     def reset(self) -> None:
-        self.start = State(b"", (b"",))
-        self.states = {(b"", (b"",)): self.start}
-        self.words: dict[str, tuple[int, ...]] = {}
-        self.borders: dict[tuple[bytes, bytes], bool] = {}
+        """Forget all states; links that may lead in circles are cut, so that the memory is free at once."""
+        for state in self.states.values():
+            state.edges.clear()
+        self.states.clear()
+        self.start = State((None,), ((0, 0),))
         self.transitions = 0
 
     def _parts(self, token: bytes) -> list[bytes]:
@@ -80,12 +97,12 @@ class Transducer:
             self.sides[token, side] = grown
         return grown
 
-    def apart(self, left: bytes, right: bytes) -> bool:
+    def apart(self, left: int, right: int) -> bool:
         """True if BPE leaves the two tokens as they are when they stand side by side."""
-        known = self.borders.get((left, right))
+        known = self.borders.get(left << 32 | right)
         if known is None:
             known, i, j = True, 0, 0
-            lefts, rights = self._side(left, 1), self._side(right, 0)
+            lefts, rights = self._side(self.tokens[left], 1), self._side(self.tokens[right], 0)
             while known:
                 (x, x_until), (y, y_until) = lefts[i], rights[j]
                 joined = self.ranks.get(x + y)
@@ -97,49 +114,83 @@ class Transducer:
                     i += 1
                 else:
                     j += 1
-            self.borders[left, right] = known
+            self.borders[left << 32 | right] = known
         return known
 
-    def _route(self, ends: Sequence[bytes], place: int) -> list[int]:
+    def _route(self, ends: Sequence[int], place: int) -> list[int]:
         """The places where tokens end on the way to ``place``, last first."""
         route = [place]
         while place:
-            place -= len(ends[place])
+            place -= len(self.tokens[ends[place]])
             route.append(place)
         return route
 
     def _step(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
         """Next state and certain tokens after ``byte``."""
-        pending, ends = state.pending + bytes((byte,)), state.ends
-        n = len(pending)
-        for start in range(n):
-            token = pending[start:]
-            if token in self.ranks and ends[start] is not None and (not ends[start] or self.apart(ends[start], token)):
-                ends = (*ends, token)
-                break
-        routes = [self._route(ends, p) for p in range(n) if ends[p] is not None and pending[p:] in self.beginnings]
-        routes.append(self._route(ends, n))
-        certain = max(set(routes[0]).intersection(*routes[1:]))
-        needed = set().union(*routes)
-        out = tuple(self.ranks[ends[p]] for p in reversed(self._route(ends, certain)) if p)
-        ends = tuple(ends[p] if p in needed else None for p in range(certain, n + 1))
-        key = pending[certain:], ends
-        after = self.states.get(key) or self.states.setdefault(key, State(*key))
+        ends, still, last = state.ends, [], None
+        for place, node in state.open:
+            node = self.children.get(node << 8 | byte)
+            if node is not None:
+                still.append((place, node))
+                token = self.token_at[node]
+                if last is None and token is not None and (ends[place] is None or self.apart(ends[place], token)):
+                    last = token
+        still.append((len(ends), 0))
+        ends, out = (*ends, last), ()
+        if len(ends) <= LAG:
+            after = State(ends, still)
+        else:
+            routes = [self._route(ends, place) for place, _ in still]
+            certain, needed = max(set(routes[0]).intersection(*routes[1:])), set().union(*routes)
+            out = tuple(ends[p] for p in reversed(self._route(ends, certain)) if p)
+            key = (tuple(ends[p] if p in needed else None for p in range(certain, len(ends))),
+                   tuple((p - certain, node) for p, node in still))
+            after = self.states.get(key) or self.states.setdefault(key, State(*key))
         self.transitions += 1
         state.edges[byte] = after, out
         return after, out
 
+    def _end(self, state: State, rest: bytes) -> list[int | None]:
+        """Token ends after the ``rest`` of a short word: the same steps, without keeping states that few words share."""
+        ends, open_, children, token_at, borders = list(state.ends), state.open, self.children, self.token_at, self.borders
+        for byte in rest:
+            still, last = [], None
+            for place, node in open_:
+                node = children.get(node << 8 | byte)
+                if node is not None:
+                    still.append((place, node))
+                    if last is None:
+                        token, before = token_at[node], ends[place]
+                        if token is not None:
+                            fits = before is None or borders.get(before << 32 | token)
+                            if fits is None:
+                                fits = self.apart(before, token)
+                            if fits:
+                                last = token
+            still.append((len(ends), 0))
+            ends.append(last)
+            open_ = still
+        return ends
+
     def encode(self, word: bytes) -> tuple[int, ...]:
         """Token ranks of one piece of the split text."""
-        state, out = self.start, []
-        for byte in word:
+        state, out, ends = self.start, [], None
+        for i, byte in enumerate(word):
             edge = state.edges.get(byte)
-            state, certain = edge if edge else self._step(state, byte)
+            if edge is None:
+                if i >= KEPT and len(word) < LAG:
+                    ends = self._end(state, word[i:])
+                    break
+                edge = self._step(state, byte)
+            state, certain = edge
             if certain:
                 out += certain
-        rest = self._route(state.ends, len(state.pending))
-        out += [self.ranks[state.ends[p]] for p in reversed(rest) if p]
-        return tuple(out)
+        ends = ends or state.ends
+        place, rest, tokens = len(ends) - 1, [], self.tokens
+        while place:
+            rest.append(ends[place])
+            place -= len(tokens[ends[place]])
+        return (*out, *reversed(rest))
 
     def encode_text(self, text: str, split: regex.Pattern) -> list[int]:
         out: list[int] = []
@@ -149,22 +200,37 @@ class Transducer:
             if ids is None:
                 ids = words[word] = self.encode(word.encode())
             out += ids
-        if len(words) > MAX_WORDS or self.transitions > MAX_TRANSITIONS or len(self.borders) > MAX_BORDERS:
+        if len(words) > MAX_WORDS:
+            words.clear()
+        if len(self.borders) > MAX_BORDERS:
+            self.borders.clear()
+        if self.transitions > MAX_TRANSITIONS:
             self.reset()
         return out
 
-    def decode(self, chunks: Iterable[Sequence[int]]) -> Iterator[str]:
-        """Text of a stream of token chunks; a character cut by a chunk's end waits for its other bytes."""
-        decoder = codecs.getincrementaldecoder("utf-8")("replace")
-        for chunk in chunks:
-            yield decoder.decode(b"".join(map(self.tokens.__getitem__, chunk)))
-        yield decoder.decode(b"", final=True)
+
+def decode_stream(chunks: Iterable[Sequence[int]], tokens: Mapping[int, bytes]) -> Iterator[str]:
+    """Text of a stream of token chunks; a character cut by a chunk's end waits for its other bytes."""
+    decoder = codecs.getincrementaldecoder("utf-8")("replace")
+    for chunk in chunks:
+        yield decoder.decode(b"".join(map(tokens.__getitem__, chunk)))
+    yield decoder.decode(b"", final=True)
+
+
+@cache
+def read_ranks(rank_file: bytes) -> dict[bytes, int]:
+    """The ranks in a rank file's content: per line a token in base64, a space and its rank."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines()) if token}
+
+
+@cache
+def token_bytes(rank_file: bytes) -> dict[int, bytes]:
+    return {rank: token for token, rank in read_ranks(rank_file).items()}
 
 
 @cache
 def transducer(rank_file: bytes) -> Transducer:
-    """The transducer of a rank file's content: per line a token in base64, a space and its rank."""
-    return Transducer({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines()) if token})
+    return Transducer(read_ranks(rank_file))
 
 
 def _rank_file(docs: DataFrame, path: str):
@@ -184,10 +250,12 @@ def encode(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, split = transducer(content.value), regex.compile(pattern)
+        gc.disable()  # it would scan the many states again and again
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
                 rows = [np.array(coder.encode_text(t.as_py() or "", split), np.int32) for t in part[1]]
                 yield pa.RecordBatch.from_arrays([part[0], pa.array(rows, pa.list_(pa.int32()))], names=["id", "ids"])
+        gc.enable()
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>"
@@ -200,7 +268,7 @@ def decode(encoded: DataFrame, rank_path: str, ids_col: str = "ids", text_col: s
 
     @F.pandas_udf("string")
     def text(ids: pd.Series) -> pd.Series:
-        coder = transducer(content.value)
-        return ids.map(lambda row: "".join(coder.decode([row.tolist()])), na_action="ignore")
+        tokens = token_bytes(content.value)
+        return ids.map(lambda row: "".join(decode_stream([row.tolist()], tokens)), na_action="ignore")
 
     return encoded.withColumn(text_col, text(F.col(ids_col)))
