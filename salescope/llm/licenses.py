@@ -5,10 +5,14 @@ groups the one with the smallest hash is a fingerprint, so a text and a template
 that share enough words in a row share a fingerprint. An inverted index from
 fingerprints to template places gives candidates, and aligning the template with
 the text near the shared place tells how much of it is there and where.
+
+Licences of one family differ in a word or a number. A template has the words that
+tell it from its relatives in braces: they must all be in the notice, side by side.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
@@ -29,25 +33,39 @@ TEMPLATES = {
     "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
            "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the "
            "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
-    "MIT (named)": "Released under the MIT License",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
+    "MIT (named)": "Released under the {MIT License}",
+    "Apache-2.0": "Licensed under the {Apache License}, Version {2.0} (the \"License\"); you may not use this file except in compliance "
                   "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-    "Apache-2.0 (named)": "Licensed under the Apache License, Version 2.0",
+    "Apache-2.0 (named)": "Licensed under the {Apache License}, Version {2.0}",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
            "following conditions are met",
+    "BSD (named)": "Released under the {BSD License}",
+    "BSD-2-Clause (named)": "Released under the {BSD 2-Clause} License",
+    "BSD-3-Clause (named)": "Released under the {BSD 3-Clause} License",
     "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
            "provided that the above copyright notice and this permission notice appear in all copies",
-    "GPL": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-           "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
-    "GPL-3.0 (named)": "licensed under the GNU General Public License, version 3",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla {Public License}, v. {2.0}",
     "Unlicense": "This is free and unencumbered software released into the public domain",
-    "CC BY 4.0": "licensed under a Creative Commons Attribution 4.0 International License",
-    "CC BY 4.0 (named)": "Licensed under CC BY 4.0",
-    "CC BY-SA 4.0 (named)": "Licensed under CC BY-SA 4.0",
-    "CC BY-NC 4.0 (named)": "Licensed under CC BY-NC 4.0",
 }
 
+for _name, _kind, _version in [("GPL-1.0", "General", "1"), ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"),
+                               ("LGPL-2.0 (Library)", "Library General", "2"), ("LGPL-2.0", "Lesser General", "2"),
+                               ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"),
+                               ("AGPL-3.0", "Affero General", "3")]:
+    TEMPLATES[_name] = (f"This program is free software: you can redistribute it and/or modify it under the terms of the {{GNU {_kind} Public "
+                        f"License}} as published by the Free Software Foundation, either version {{{_version}}} of the License, or (at your "
+                        "option) any later version")
+    TEMPLATES[f"{_name} (named)"] = f"licensed under the {{GNU {_kind} Public License}}, version {{{_version}}}"
+
+for _name, _terms in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+                      "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                      "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items():
+    for _version, _scope in {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}.items():
+        _title = _terms if _version == "4.0" else _terms.replace("NoDerivatives", "NoDerivs")
+        TEMPLATES[f"CC {_name} {_version}"] = f"licensed under a {{Creative Commons {_title} {_version}}} {_scope} License"
+        TEMPLATES[f"CC {_name} {_version} (named)"] = f"Licensed under {{CC {_name} {_version}}}"
+    TEMPLATES[f"CC {_name} 4.0 (both names)"] = f"licensed under a {{Creative Commons {_terms} (CC {_name}) 4.0}} International License"
+
 _LETTERS = np.array([ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else b if b >= 128 else 0 for b in range(256)], np.uint8)
 
 
@@ -106,15 +124,28 @@ def align(template: np.ndarray, text: np.ndarray, start: int) -> tuple[int, int,
     return best[1:]
 
 
+def _has(words: np.ndarray, phrases: list[bytes]) -> bool:
+    """Whether each of ``phrases``, the bytes of word hashes, is in ``words`` without a gap."""
+    data = words.tobytes()
+    for phrase in phrases:
+        at = data.find(phrase)
+        while at % 8 and at > 0:  # not at the beginning of a word's hash
+            at = data.find(phrase, at + 1)
+        if at < 0:
+            return False
+    return True
+
+
 class Index:
     """Templates by the fingerprints in them."""
 
     def __init__(self, templates: Mapping[str, str]):
         self.names = list(templates)
-        self.words, places = [], []
+        self.words, self.phrases, places = [], [], []
         for i, text in enumerate(templates.values()):
             words, owner, _, _ = _words([text.encode()])
             self.words.append(words)
+            self.phrases.append([_words([phrase.encode()])[0].tobytes() for phrase in re.findall(r"\{(.*?)\}", text)])
             hashed, place = _fingerprints(words, owner)
             places += [(h, i, p) for h, p in zip(hashed.tolist(), place.tolist())]
         places.sort()
@@ -137,8 +168,11 @@ class Index:
             for begin in sorted(places):
                 if begin <= known + BAND:  # another fingerprint of the same notice
                     continue
+                near = words[max(low, begin - BAND):min(high, max(low, begin + len(self.words[template]) + BAND))]
+                if not _has(near, self.phrases[template]):
+                    continue
                 matched, a, b = align(self.words[template], words[low:high], begin - low)
-                if matched >= least * len(self.words[template]):
+                if matched >= least * len(self.words[template]) and _has(words[low + a:low + b + 1], self.phrases[template]):
                     found[number].append((matched, matched / len(self.words[template]), -a, b, template))
                     known = begin
         for number, notices in found.items():
@@ -151,7 +185,7 @@ class Index:
 
 def find_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, least: float = 0.8, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
-    """Licence notices of which at least the share ``least`` of a template's words is there in order.
+    """Licence notices of which at least the share ``least`` of a template's words is there in order, and all words in braces.
 
     One row per notice: the id, ``license``, ``coverage``, ``words`` matched, and
     ``start`` and ``end`` in characters of the text. Texts without one, null and

@@ -45,3 +45,29 @@ def test_matches_a_plain_search_for_short_notices(spark, sf01):
                "GPL-3.0 (named)": "licensed under the gnu general public license, version 3"}
     want = {(r.doc_id, name) for r in docs.collect() for name, phrase in phrases.items() if phrase in r.text.lower()}
     assert want and got == want
+
+
+def test_related_licences_are_told_apart(spark):
+    # made-up notices
+    cases = {
+        "It is licensed under the GNU Lesser General Public License, version 3.": "LGPL-3.0 (named)",
+        "It is licensed under the GNU Lesser General Public License, version 2.1.": "LGPL-2.1 (named)",
+        "It is licensed under the GNU Affero General Public License, version 3.": "AGPL-3.0 (named)",
+        "It is licensed under the GNU General Public License, version 2.": "GPL-2.0 (named)",
+        "It is licensed under the GNU General Public License (GPL), version 3.": "GPL-3.0 (named)",
+        "It is licensed under the GNU Example General Public License, version 3.": None,
+        "Licensed under the Apache License 2.0": "Apache-2.0 (named)",
+        "Licensed under the Apache License, Version 1.1": None,
+        "Released under the BSD License": "BSD (named)",
+        "Released under the Example License": None,
+        "Licensed under CC BY-NC-SA 4.0": "CC BY-NC-SA 4.0 (named)",
+        "Licensed under CC BY-SA 3.0": "CC BY-SA 3.0 (named)",
+        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "CC BY-NC 4.0",
+        "licensed under a Creative Commons Attribution (CC BY) 4.0 International License": "CC BY 4.0 (both names)",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+        "License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later "
+        "version.": "LGPL-2.1",
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    got = {r.doc_id: r.license for r in licenses.find_licenses(docs).collect()}
+    assert [got.get(i) for i in range(len(cases))] == list(cases.values())
