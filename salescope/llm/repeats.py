@@ -97,14 +97,19 @@ def _batch_runs(ids: np.ndarray, texts: list[bytes], length: int, k: int) -> tup
 
 
 def _decided(anchor, content, doc, place, rivals) -> tuple[np.ndarray, np.ndarray]:
-    """Order by anchor and content with the earliest first, and what that says of each run in this order."""
+    """Order by anchor and content with the earliest first, and what that says of each run in this order.
+
+    A run that is there twice, from a repeated row, is listed once.
+    """
     order = np.lexsort((place, doc, content, anchor))
-    anchor, content = anchor[order], content[order]
+    anchor, content, doc, place = anchor[order], content[order], doc[order], place[order]
     new_anchor = np.r_[True, anchor[1:] != anchor[:-1]]
     first = new_anchor | np.r_[True, content[1:] != content[:-1]]
     group = np.cumsum(new_anchor) - 1
     contested = (np.bincount(group, first) > 1) | (np.bincount(group, rivals[order]) > 0)
-    return order, np.where(~first, COVERED, np.where(contested[group], RIVALS, OPEN))
+    state = np.where(~first, COVERED, np.where(contested[group], RIVALS, OPEN))
+    once = first | np.r_[True, (doc[1:] != doc[:-1]) | (place[1:] != place[:-1])]
+    return order[once], state[once]
 
 
 def _arrays(batch: pa.RecordBatch) -> list[np.ndarray]:
@@ -276,6 +281,8 @@ def _ranges(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
                         window = text[start + i:start + i + length]
                         here = (doc, _pack(start + i, at - i, 1))
                         known = single.get(window)
+                        if here == known:  # the same row again
+                            continue
                         if known is None or here < known:
                             single[window], here = here, known
                         if here:  # an earlier copy is in this batch

@@ -60,6 +60,20 @@ def test_long_text_in_pieces_and_common_line(spark):
     assert removal(spark, docs) == slow_removal(docs, 100)
 
 
+@pytest.mark.parametrize("crowd", [20_000, 1])
+def test_repeated_rows_are_no_copies(spark, monkeypatch, crowd):
+    monkeypatch.setattr(repeats, "CROWD", crowd)
+    rng = random.Random(4)
+    docs = {i: "".join(rng.choice("abcdefgh ") for _ in range(400)) for i in range(6)}
+    docs |= {6: docs[2][50:300] + "x" + docs[4], 7: docs[3]}
+    want = slow_removal(docs, 100)
+    for parts in (1, 5):
+        table = spark.createDataFrame([*docs.items()] * 3, "doc_id long, text string").repartition(parts)
+        got = repeats.remove_repeats(table).collect()
+        assert len(got) == 3 * len(docs)
+        assert all((r.n_bytes, [(s.start, s.end) for s in r.spans], bytes(r.kept)) == want[r.doc_id] for r in got)
+
+
 def test_suffixes_are_sorted():
     rng = np.random.default_rng(1)
     data = rng.integers(97, 99, 500).astype(np.uint8)
