@@ -202,6 +202,25 @@ def test_isolation_path_length_constant():
     assert outliers.average_path_length(256) == pytest.approx(2 * (math.log(255) + 0.5772156649) - 2 * 255 / 256)
 
 
+def test_choose_k_sees_clusters_that_the_sample_misses(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, *map(float, rng.normal(100, 1, 3))) for i in range(400)] + [(400, 9e4, 9e4, 9e4)]
+    customers = spark.createDataFrame(rows, "customer_id long, recency double, frequency double, monetary double")
+    every, few = ({r.k: r.silhouette for r in clustering.choose_k(customers, max_k=3, sample_size=size).collect()} for size in (401, 40))
+    assert every[2] > 0.95 and abs(few[2] - every[2]) < 0.02
+    z = clustering.standardized(customers, clustering.RFM)
+    for k in (2, 3):
+        p = clustering.kmeans_assign(z, clustering.ZRFM, k).toPandas()
+        x, own = p[clustering.ZRFM].to_numpy(), p.cluster.to_numpy()
+        far = np.sqrt(((x[:, None] - x[None]) ** 2).sum(-1))
+        scores = []
+        for i, c in enumerate(own):
+            a = far[i, own == c].sum() / max((own == c).sum() - 1, 1)
+            b = min(far[i, own == other].mean() for other in set(own) - {c})
+            scores.append((b - a) / max(a, b) if (own == c).sum() > 1 else 0)
+        assert every[k] == pytest.approx(np.mean(scores), abs=1e-9)
+
+
 def test_choose_k_fast_mode_peaks_at_planted_number(spark):
     sil = clustering.choose_k(_blobs(spark), max_k=5, fast=True).toPandas().set_index("k").silhouette
     assert sil.between(-1, 1).all() and sil.idxmax() == 3
