@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.functions.session import read_table
-from salescope.llm import bpe, graphs, hamming, language, licenses, packing, pii, quality, repeats, simhash
+from salescope.llm import (bpe, divergence, graphs, hamming, language, licenses, packing, pii, quality, repeats, simhash,
+                           urls)
 from salescope.llm.tables import saved
 
 
@@ -93,3 +94,18 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     model = quality.fit(docs, read_table(spark, base_dir, "labels"))
     return (quality.scored(docs, model).select("doc_id", F.col("quality_score").alias("score"))
             .withColumn("accepted", F.col("score") >= 0.5))
+
+
+URL_RULES = [urls.ListedRule("net", "/", urls.BLOCK), urls.ListedRule("example.net", "/en/", urls.ALLOW),
+             urls.ListedRule("example.com", "/de/", urls.BLOCK), urls.ListedRule("org", "/fr/", urls.ALLOW)]
+
+
+def judged_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by the listed rules or by what was learnt from the URLs they cover."""
+    pages = read_table(spark, base_dir, "pages").select("page_id", "url")
+    return urls.judged(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def source_vocabularies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the vocabularies of the sources of each language lie apart, and the terms typical of each source."""
+    return divergence.audit(read_table(spark, base_dir, "documents"))
