@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.functions.session import output_root, read_table, write_table
-from salescope.sources import uploads
+from salescope.functions.joins import broadcast_if_small
+from salescope.functions.session import output_root, read_table, scratch_path, write_table
+from salescope.sources import files, uploads
 
 
 def _inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -51,3 +54,30 @@ def sales_file_load_job(spark: SparkSession, base_dir: str, out_dir: str | None
     classified = write_table(uploads.classify_upload_rows(*_inputs(spark, base_dir)), f"{root}/_classified")
     write_table(uploads.upload_rejects(classified), f"{root}/rejects")
     return write_table(uploads.loaded_sales(classified), f"{root}/sales")
+
+
+def load_sales_folder_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load the files of a folder that were not loaded before; returns all sales loaded so far.
+
+    Under ``out_dir``, ``sales`` and ``rejects`` hold one part per run, and ``loads``
+    lists the loaded files with their run. A run counts only once it is listed, which
+    is its last step, so what a broken-off run has written is neither returned nor
+    missed: its files load again next time. A file is known by its path.
+    """
+    root = (out_dir or f"{output_root(spark)}/folder").rstrip("/")
+    loads_schema = "file_id bigint, path string, run string"
+
+    def loads() -> DataFrame:
+        return spark.read.schema(loads_schema).parquet(f"{root}/loads")
+
+    spark.createDataFrame([], loads_schema).write.mode("append").parquet(f"{root}/loads")  # so that there is a list to read
+    found = files.list_files(spark, folder).join(loads().select("path"), "path", "left_anti")
+    run = f"r{uuid.uuid4().hex}"
+    fresh = write_table(found, scratch_path(spark, "new-files"))
+    if loads().isEmpty() or not fresh.isEmpty():
+        sales, rejects = files.load_sales_files(spark, fresh)
+        sales.write.parquet(f"{root}/sales/run={run}")
+        rejects.write.parquet(f"{root}/rejects/run={run}")
+        fresh.select("file_id", "path", F.lit(run).alias("run")).write.mode("append").parquet(f"{root}/loads")
+    listed = broadcast_if_small(loads().select("run").distinct())
+    return spark.read.parquet(f"{root}/sales").join(listed, "run", "left_semi").drop("run")

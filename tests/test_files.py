@@ -10,7 +10,8 @@ from xml.sax.saxutils import escape
 
 import pytest
 
-from salescope.sources.files import load_sales_files
+from salescope.plans.uploads import load_sales_folder_job
+from salescope.sources import files
 
 # made-up store export for the test, with bad rows of every kind
 HEADER = [" Customer ID ", "StockCode", "InvoiceDate", "Quantity", "Price", "Cost", "Category"]
@@ -68,7 +69,7 @@ def test_every_format_loads_the_same_lines(spark, kind):
         open(path, "w").write(json.dumps(_records()))
     else:
         _xlsx(path)
-    loaded, rejected = load_sales_files(spark, folder)
+    loaded, rejected = files.load_sales_files(spark, files.list_files(spark, folder))
     got = {(r.customer_id, r.stock_code, r.revenue, r.net_profit) for r in loaded.collect()}
     if kind == "comma.csv":
         # with decimal points the 1.234,50 price stays unreadable and 10.5 reads as before
@@ -78,8 +79,48 @@ def test_every_format_loads_the_same_lines(spark, kind):
     assert loaded.count() + rejected.count() == len(ROWS)
 
 
-def test_unsupported_files_are_quarantined(spark):
+def test_whole_files_are_listed_as_rejected(spark):
     folder = tempfile.mkdtemp(prefix="uploads-", dir="/tmp")
-    open(os.path.join(folder, "export.pdf"), "wb").write(b"%PDF-1.4 made-up")
-    loaded, rejected = load_sales_files(spark, folder)
+    for name, content in {"7.pdf": b"%PDF-1.4 made-up", "8.xlsx": b"no workbook", "9.csv": b"", "10": b"x", "11.json": b""}.items():
+        open(os.path.join(folder, name), "wb").write(content)
+    loaded, rejected = files.load_sales_files(spark, files.list_files(spark, folder))
     assert loaded.count() == 0
+    got = {(r.file_id, r.row_no, r.reason) for r in rejected.collect()}
+    assert {(7, None, "unsupported_format"), (8, None, "unreadable_file")} <= got and len(got) == 3
+
+
+def test_large_file_is_read_in_splits(spark):
+    folder = tempfile.mkdtemp(prefix="uploads-", dir="/tmp")
+    text = "Customer ID,StockCode,Date,Quantity,Price\r\n" + "".join(f"{i},P{'x' * (i % 50)},2024-01-05,{i % 7},1\r\n" for i in range(1, 3001))
+    for name in ("5.csv", "6 [ö]{a}.csv"):
+        open(os.path.join(folder, name), "w", newline="").write("\ufeff" * (name == "5.csv") + text)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        catalogue, records, _ = files.read_files(spark, files.list_files(spark, folder))
+        assert catalogue.count() == 2 and records.rdd.getNumPartitions() > 4
+        assert records.count() == 6000 and records.filter("split(line, ',')[0] != row_no").isEmpty()
+        loaded, _ = files.load_sales_files(spark, files.list_files(spark, folder))
+        assert loaded.count() == 2 * sum(i % 7 > 0 for i in range(1, 3001))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_second_run_loads_only_new_files(spark):
+    folder, out = (tempfile.mkdtemp(prefix="uploads-", dir="/tmp") for _ in range(2))
+    assert load_sales_folder_job(spark, folder, out).count() == 0
+    open(os.path.join(folder, "1.csv"), "w").write(_csv(";"))
+    assert load_sales_folder_job(spark, folder, out).count() == len(EXPECTED)
+    assert load_sales_folder_job(spark, folder, out).count() == len(EXPECTED)
+    # what a run wrote that broke off before it was listed does not count
+    spark.read.parquet(f"{out}/sales").drop("run").write.parquet(f"{out}/sales/run=rbroken")
+    open(os.path.join(folder, "2.csv"), "w").write(_csv(";"))
+    got = load_sales_folder_job(spark, folder, out)
+    assert sorted(r.file_id for r in got.collect()) == [1] * len(EXPECTED) + [2] * len(EXPECTED)
+
+
+@pytest.mark.parametrize("text, expected", [
+    ("[]", []), (" [ ]", []), ("[1, \"a,]b\"]", ["1", '"a,]b"']), ('[{"a": [1, {"b": 2}]},{"c": "\\\\"}]', ['{"a": [1, {"b": 2}]}', '{"c": "\\\\"}']),
+    ('[\n {"a":\n "\\"}"},\n {"b": 1}\n]\n', ['{"a":\n "\\"}"}', '{"b": 1}']), ('[{"a": 1}, {"b": [2', ['{"a": 1}', '{"b": [2']),
+    ("[1,,2]", ["1", "", "2"])])
+def test_elements_of_json_arrays(text, expected):
+    assert list(files.array_elements(iter(text.split("\n")))) == expected

@@ -1,4 +1,4 @@
-"""Date cells of workbooks, in a small workbook written by hand for the test."""
+"""Date cells and senseless cells of workbooks, in a small workbook written by hand for the test."""
 
 import io
 import zipfile
@@ -21,10 +21,11 @@ def test_dates_become_iso_text(setting, day):
                          '<numFmt numFmtId="165" formatCode="0.00&quot; days&quot;"/></numFmts><cellXfs><xf numFmtId="0"/>'
                          '<xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>',
         "xl/worksheets/sheet1.xml": f'<worksheet {MAIN}><sheetData><row r="1"><c r="A1" s="1"><v>45356</v></c><c r="B1" s="2"><v>45356.5</v></c>'
-                                    '<c r="C1" s="3"><v>45356</v></c><c r="D1"><v>7.5</v></c></row></sheetData></worksheet>',
+                                    '<c r="C1" s="3"><v>45356</v></c><c r="D1"><v>7.5</v></c><c r="E1" s="1"><v>99999999</v></c>'
+                                    '<c r="F1" t="s"><v>12</v></c><c r="G1" t="s"/></row></sheetData></worksheet>',
     }
     file = io.BytesIO()
     with zipfile.ZipFile(file, "w") as z:
         for name, text in parts.items():
             z.writestr(name, text)
-    assert workbook_rows(file.getvalue()) == [[day, f"{day} 12:00:00", "45356", "7.5"]]
+    assert workbook_rows(file.getvalue()) == [[day, f"{day} 12:00:00", "45356", "7.5", "99999999", None, None]]
