@@ -65,23 +65,35 @@ def with_conversion_probability(profiles: DataFrame, probability_col: str | None
     return profiles.withColumn("_p", 1 - churn)
 
 
+def _by_probability(profiles: DataFrame, probability_col: str | None) -> DataFrame:
+    """Customers, profit, revenue and order values of each segment and conversion probability."""
+    return with_conversion_probability(profiles, probability_col).groupBy("segment", "_p").agg(
+        F.count(F.lit(1)).alias("_cnt"),
+        F.sum(F.col("total_profit").cast("double")).alias("_profit"),
+        F.sum(F.col("monetary").cast("double")).alias("_monetary"),
+        F.sum("avg_order_value").alias("_aov_sum"))
+
+
+def _audience_sums() -> list[F.Column]:
+    """Sums over the rows of ``_by_probability`` that one campaign or scenario reaches, for its ``uplift_pct``."""
+    return [F.sum("_cnt").alias("audience"),
+            F.sum(F.col("_p") * F.col("_cnt")).alias("_p"),
+            F.sum(F.least(F.lit(1.0), F.col("_p") * (1 + F.col("uplift_pct") / 100)) * F.col("_cnt")).alias("_buyers"),
+            F.sum("_profit").alias("_profit"), F.sum("_monetary").alias("_monetary"),
+            (F.sum("_aov_sum") / F.sum("_cnt")).alias("_aov")]
+
+
 def campaign_roi(profiles: DataFrame, campaigns: DataFrame, probability_col: str | None = None) -> DataFrame:
     """Expected buyers, revenue, cost, net profit and ROI of each campaign on its segment.
 
-    Campaign plans are a small lookup table (size-checked broadcast); every
-    profile meets only the campaigns that target its segment.
+    Customers of a segment with equal probabilities are added up first, so the
+    campaigns meet a few rows per segment instead of every profile.
     """
     plans = campaigns.filter(F.col("target_segment").isNotNull()).select(
         "campaign_id", "target_segment", "uplift_pct", "discount_pct", "contact_cost")
-    p = with_conversion_probability(profiles, probability_col)
-    joined = p.join(broadcast_if_small(plans), p["segment"] == plans["target_segment"], "inner")
-    sums = joined.groupBy("campaign_id").agg(
-        F.count(F.lit(1)).alias("audience"),
-        F.sum("_p").alias("_p"),
-        F.sum(F.least(F.lit(1.0), F.col("_p") * (1 + F.col("uplift_pct") / 100))).alias("_buyers"),
-        F.sum(F.col("total_profit").cast("double")).alias("_profit"),
-        F.sum(F.col("monetary").cast("double")).alias("_monetary"),
-        F.avg("avg_order_value").alias("_aov"))
+    by_p = _by_probability(profiles, probability_col)
+    joined = by_p.join(broadcast_if_small(plans), by_p["segment"] == plans["target_segment"], "inner")
+    sums = joined.groupBy("campaign_id").agg(*_audience_sums())
     full = plans.join(sums, "campaign_id", "left")
     out = _economics(full, F.col("uplift_pct"), F.col("discount_pct"), F.col("contact_cost"))
     return out.select("campaign_id", "target_segment",
@@ -98,23 +110,12 @@ def optimal_discount(profiles: DataFrame, contact_cost: float = 1.0, weight_prof
     one row per (segment, conversion probability), then meet the 50 scenarios.
     """
     spark = profiles.sparkSession
-    p = with_conversion_probability(profiles, probability_col)
-    by_p = p.groupBy("segment", "_p").agg(
-        F.count(F.lit(1)).alias("_cnt"),
-        F.sum(F.col("total_profit").cast("double")).alias("_profit"),
-        F.sum(F.col("monetary").cast("double")).alias("_monetary"),
-        F.sum("avg_order_value").alias("_aov_sum"))
+    by_p = _by_probability(profiles, probability_col)
     scen = spark.range(1, max_discount + 1).select(
         F.col("id").cast("int").alias("discount_pct"),
         (80 * F.log10(F.col("id") + 1) / F.log10(F.lit(max_discount + 1))).alias("uplift_pct"))
     sums = (by_p.crossJoin(F.broadcast(scen))
-            .groupBy("segment", "discount_pct", "uplift_pct").agg(
-                F.sum("_cnt").alias("audience"),
-                F.sum(F.col("_p") * F.col("_cnt")).alias("_p"),
-                F.sum(F.least(F.lit(1.0), F.col("_p") * (1 + F.col("uplift_pct") / 100)) * F.col("_cnt"))
-                .alias("_buyers"),
-                F.sum("_profit").alias("_profit"), F.sum("_monetary").alias("_monetary"),
-                (F.sum("_aov_sum") / F.sum("_cnt")).alias("_aov")))
+            .groupBy("segment", "discount_pct", "uplift_pct").agg(*_audience_sums()))
     econ = _economics(sums, F.col("uplift_pct"), F.col("discount_pct"), F.lit(contact_cost))
     seg = Window.partitionBy("segment")
 

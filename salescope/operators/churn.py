@@ -28,14 +28,15 @@ FEATURES = ["recency", "frequency", "monetary"]
 HOLDOUT_SHARE = 0.2
 
 
-def with_holdout(customers: DataFrame, seed: int = 42, share: float = HOLDOUT_SHARE) -> DataFrame:
-    """Add ``in_holdout``: a reproducible random ``share`` of each class of ``churned``, rounded.
+def with_holdout(customers: DataFrame, seed: int = 42, share: float = HOLDOUT_SHARE, label: str = "churned",
+                 key: tuple[str, ...] = ("customer_id",)) -> DataFrame:
+    """Add ``in_holdout``: a reproducible random ``share`` of each class of ``label``, rounded.
 
-    Every class keeps at least one customer for training.
+    Every class keeps at least one row for training. ``key`` tells the rows apart.
     """
-    draw = F.xxhash64(F.lit(seed), F.lit("holdout"), F.col("customer_id"))
-    sizes = {r["churned"]: min(round(share * r["count"]), r["count"] - 1) for r in customers.groupBy("churned").count().collect()}
-    classes = [(F.col("churned") == label, n) for label, n in sizes.items() if n and label is not None]
+    draw = F.xxhash64(F.lit(seed), F.lit("holdout"), *key)
+    sizes = {r[label]: min(round(share * r["count"]), r["count"] - 1) for r in customers.groupBy(label).count().collect()}
+    classes = [(F.col(label) == value, n) for value, n in sizes.items() if n and value is not None]
     held = F.lit(False)
     for (among, _), last in zip(classes, smallest_keys(customers, draw, classes) if classes else []):
         held = held | (among & (draw <= F.lit(last)))

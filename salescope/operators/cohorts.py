@@ -136,7 +136,7 @@ MAX_JOURNEY_PERIODS = 100_000
 
 
 def segment_journey(sales: DataFrame, profiles: DataFrame, period: str = "quarter",
-                    min_customers: int = 5, cutoff: str = "start") -> DataFrame:
+                    min_customers: int = 5, cutoff: str = "start", with_recency: bool = False) -> DataFrame:
     """Each customer's segment as scored at the start of every period with sales.
 
     The snapshot of period P holds the lines with ts <= P's first day, 00:00
@@ -145,6 +145,7 @@ def segment_journey(sales: DataFrame, profiles: DataFrame, period: str = "quarte
     line is assigned to the first snapshot that sees it, the per-customer
     increments are accumulated with running windows (at most one row per
     period and customer), and all snapshots are ranked by one distributed sort.
+    ``with_recency`` adds the days since the last purchase in each snapshot.
     """
     months = _PERIOD_MONTHS[period]
     start = period_start(period)
@@ -192,14 +193,30 @@ def segment_journey(sales: DataFrame, profiles: DataFrame, period: str = "quarte
         "_bin", F.when(F.col("_n") >= min_customers, quintile_bin(F.col("_r"), F.col("_n")))
         .otherwise(F.lit(0)))
     scores = binned.groupBy("period", "customer_id").agg(
+        F.max(F.when(F.col("_metric") == "recency", F.col("_value"))).cast("long").alias("recency"),
         F.max(F.when(F.col("_metric") == "recency", F.col("_bin"))).alias("_rb"),
         F.max(F.when(F.col("_metric") == "frequency", F.col("_bin"))).alias("_fb"),
         F.max(F.when(F.col("_metric") == "monetary", F.col("_bin"))).alias("_mb"))
     wr, wf, wm = MPS_WEIGHTS
     r_score = F.when(F.col("_rb") > 0, 6 - F.col("_rb")).otherwise(0)
-    scored = scores.select("period", "customer_id",
+    scored = scores.select("period", "customer_id", "recency",
                            (wr * r_score + wf * F.col("_fb") + wm * F.col("_mb")).cast("int").alias("mps"))
     return (scored.join(with_periods, "period", "left_semi")
             .withColumn("segment", segment_of())
             .join(profiles.select("customer_id", "clv"), "customer_id", "inner")
-            .select("period", "customer_id", "mps", "segment", "clv"))
+            .select("period", "customer_id", "mps", "segment", "clv", *(["recency"] if with_recency else [])))
+
+
+def lifecycle_flows(sales: DataFrame, profiles: DataFrame, period: str = "quarter", churn_days: int = 180) -> DataFrame:
+    """Customers and their current lifetime value by state in the last snapshot and in this one.
+
+    A customer's state in a snapshot of ``segment_journey`` is ``Churned`` after more
+    than ``churn_days`` without a purchase, else the segment there; before the first
+    snapshot with the customer it is ``New``. Customers never leave the snapshots, so
+    all who enter a state are found there again in the next period.
+    """
+    states = (segment_journey(sales, profiles, period, with_recency=True)
+              .withColumn("to_state", F.when(F.col("recency") > churn_days, "Churned").otherwise(F.col("segment"))))
+    before = F.lag("to_state").over(Window.partitionBy("customer_id").orderBy("period"))
+    return (states.withColumn("from_state", F.coalesce(before, F.lit("New"))).groupBy("period", "from_state", "to_state")
+            .agg(F.count(F.lit(1)).alias("customers"), F.sum("clv").alias("clv")))

@@ -157,6 +157,57 @@ def ensemble_forecasts(series: DataFrame, key: str = KEY, horizon: int = 6, min_
     return members.unionByName(mean.select(key, "ds", "model", "yhat"))
 
 
+MODELS = ("arima", "forest", "sarima", "trend_seasonal")
+
+
+def _model_forecast(model: str, series: DataFrame, key: str, horizon: int) -> DataFrame:
+    """Future ``yhat`` of one model; series that it can't be fitted to are missing."""
+    if model == "trend_seasonal":
+        out = additive_forecast(series, key, horizon).filter("is_future")
+    elif model == "arima":
+        out = arima_forecasts(series, key, horizon)
+    elif model == "sarima":
+        out = sarima_forecasts(series, key, horizon).filter("status = 'ok'")
+    else:
+        out = forest_forecasts(series, key, horizon)
+    return out.filter(F.col("yhat").isNotNull() & ~F.isnan("yhat")).select(key, "ds", F.lit(model).alias("model"), "yhat")
+
+
+def back_test(series: DataFrame, key: str = KEY, hidden: int = 6, min_points: int = 18, models: tuple[str, ...] = MODELS) -> DataFrame:
+    """Forecasts of each series' last ``hidden`` months by models that see only the months before.
+
+    One row per series, model and hidden month: ``actual``, ``yhat``, the model's mean
+    absolute error ``mae`` there, and ``is_best`` for the series' most accurate model,
+    of equally accurate ones the first by name. The forest learns from all series
+    given, so a total of other series has to be tested apart from them: it holds
+    their hidden months.
+    """
+    latest = Window.partitionBy(key).orderBy(F.desc("ds"))
+    placed = eligible(series, key, min_points).select(key, "ds", "y", F.row_number().over(latest).alias("_back"))
+    seen, unseen = placed.filter(F.col("_back") > hidden).drop("_back"), placed.filter(F.col("_back") <= hidden)
+    tested = None
+    for model in models:
+        out = _model_forecast(model, seen, key, hidden)
+        tested = out if tested is None else tested.unionByName(out)
+    rows = unseen.select(key, "ds", F.col("y").alias("actual")).join(tested, [key, "ds"])
+    error = F.avg(F.abs(F.col("actual").cast("double") - F.col("yhat"))).over(Window.partitionBy(key, "model"))
+    best = F.min(F.struct("mae", "model")).over(Window.partitionBy(key))
+    return (rows.withColumn("mae", error).withColumn("is_best", best["model"] == F.col("model"))
+            .select(key, "model", "ds", "actual", "yhat", "mae", "is_best"))
+
+
+def best_forecasts(series: DataFrame, tested: DataFrame, key: str = KEY, horizon: int = 6) -> DataFrame:
+    """Forecast of every tested series by its best model, fitted to the whole series; the forest learns from all of them."""
+    best = tested.filter("is_best").select(key, "model").distinct()
+    out = None
+    for (model,) in sorted(best.select("model").distinct().collect()):
+        winners = broadcast_if_small(best.filter(F.col("model") == model).select(key))
+        fitted = _model_forecast(model, series.join(winners if model != "forest" else best.select(key), key, "left_semi"), key, horizon)
+        chosen = fitted.join(winners, key, "left_semi")
+        out = chosen if out is None else out.unionByName(chosen)
+    return out if out is not None else series.sparkSession.createDataFrame([], f"{key} long, ds date, model string, yhat double")
+
+
 FOREST_FEATURES = ["month", "year", "quarter"] + [f"lag_{i}" for i in range(1, 7)]
 
 

@@ -64,6 +64,43 @@ def decompose(series: DataFrame, key: str = SERIES_KEY, period: int = PERIOD,
     seasonal = mean detrended value per position mod 12, centred to sum to 0;
     residual = y - trend - seasonal.
     """
+    w_all, w_pos = Window.partitionBy(key), Window.partitionBy(key, "_pos")
+    s = _with_trend(series, key, period, min_points)
+    # mean detrended value per position, then centred over the positions; all
+    # windows, so a null series key (the company series) groups like any other
+    s = (s.withColumn("_pm", F.avg(F.col("y") - F.col("trend")).over(w_pos))
+         .withColumn("_cnt", F.count(F.lit(1)).over(w_pos)))
+    centre = F.sum(F.col("_pm") / F.col("_cnt")).over(w_all) / F.size(F.collect_set("_pos").over(w_all))
+    s = s.withColumn("seasonal", F.col("_pm") - centre)
+    return s.select(key, "ds", "y", "trend", "seasonal",
+                    (F.col("y") - F.col("trend") - F.col("seasonal")).alias("residual"))
+
+
+def decompose_multiplicative(series: DataFrame, key: str = SERIES_KEY, period: int = PERIOD,
+                             min_points: int = MIN_DECOMPOSE_POINTS) -> DataFrame:
+    """Factors of every long enough series whose values are all positive: y = trend * seasonal * residual.
+
+    The trend is that of ``decompose``; seasonal factors average 1. Series with a
+    month without positive revenue have no factors; ``without_revenue`` lists them.
+    """
+    w_all, w_pos = Window.partitionBy(key), Window.partitionBy(key, "_pos")
+    s = _with_trend(series, key, period, min_points).withColumn("_low", F.min("y").over(w_all)).filter("_low > 0")
+    s = (s.withColumn("_pm", F.avg(F.col("y") / F.col("trend")).over(w_pos))
+         .withColumn("_cnt", F.count(F.lit(1)).over(w_pos)))
+    mean = F.sum(F.col("_pm") / F.col("_cnt")).over(w_all) / period
+    s = s.withColumn("seasonal", F.col("_pm") / mean)
+    return s.select(key, "ds", "y", "trend", "seasonal", (F.col("y") / (F.col("trend") * F.col("seasonal"))).alias("residual"))
+
+
+def without_revenue(series: DataFrame, key: str = SERIES_KEY, min_points: int = MIN_DECOMPOSE_POINTS) -> DataFrame:
+    """Long enough series that have months without positive revenue, with their number and the first one."""
+    bad = F.when(F.col("y") <= 0, F.col("ds"))
+    return (series.groupBy(key).agg(F.count(F.lit(1)).alias("months"), F.count(bad).alias("months_without_revenue"), F.min(bad).alias("first_ds"))
+            .filter((F.col("months") >= min_points) & (F.col("months_without_revenue") > 0)))
+
+
+def _with_trend(series: DataFrame, key: str, period: int, min_points: int) -> DataFrame:
+    """Long enough series with ``trend``, the centred moving average over a period, and the position ``_pos`` in it."""
     half = period // 2
     w_all = Window.partitionBy(key)
     w = Window.partitionBy(key).orderBy("ds")
@@ -75,16 +112,7 @@ def decompose(series: DataFrame, key: str = SERIES_KEY, period: int = PERIOD,
     lag_h, lead_h = F.lag("y", half).over(w), F.lead("y", half).over(w)
     s = s.withColumn("trend", F.when(lag_h.isNotNull() & lead_h.isNotNull(),
                                      (window_sum - 0.5 * lag_h - 0.5 * lead_h) / period))
-    s = s.withColumn("_pos", F.col("_t") % period)
-    # mean detrended value per position, then centred over the positions; all
-    # windows, so a null series key (the company series) groups like any other
-    w_pos = Window.partitionBy(key, "_pos")
-    s = (s.withColumn("_pm", F.avg(F.col("y") - F.col("trend")).over(w_pos))
-         .withColumn("_cnt", F.count(F.lit(1)).over(w_pos)))
-    centre = F.sum(F.col("_pm") / F.col("_cnt")).over(w_all) / F.size(F.collect_set("_pos").over(w_all))
-    s = s.withColumn("seasonal", F.col("_pm") - centre)
-    return s.select(key, "ds", "y", "trend", "seasonal",
-                    (F.col("y") - F.col("trend") - F.col("seasonal")).alias("residual"))
+    return s.withColumn("_pos", F.col("_t") % period)
 
 
 def trend_summary(decomposed: DataFrame, key: str = SERIES_KEY) -> DataFrame:

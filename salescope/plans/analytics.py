@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.functions.session import read_table
-from salescope.operators import (anomalies, campaigns, cohorts, labels, products, reports,
-                                 scoring, series)
+from salescope.functions.session import output_root, read_table, write_table
+from salescope.operators import (anomalies, campaigns, churn, cohorts, labels, products,
+                                 reports, scoring, series)
 from salescope.plans.common import profiles_from, sales_from
 
 
@@ -18,6 +18,11 @@ def cohort_retention_job(spark: SparkSession, base_dir: str, period: str = "mont
     return cohorts.cohort_retention(sales_from(spark, base_dir), period)
 
 
+def lifecycle_flows_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    sales = sales_from(spark, base_dir)
+    return cohorts.lifecycle_flows(sales, scoring.customer_profiles(sales))
+
+
 def cohort_spend_job(spark: SparkSession, base_dir: str, period: str = "month") -> DataFrame:
     return cohorts.cohort_spend(sales_from(spark, base_dir), period)
 
@@ -135,6 +140,13 @@ def decompose_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return series.decompose(all_series(sales_from(spark, base_dir)))
 
 
+def decompose_multiplicative_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Trend and seasonal factors of every series that has revenue in each month; writes a list of the others."""
+    every = all_series(sales_from(spark, base_dir))
+    write_table(series.without_revenue(every), f"{out_dir or output_root(spark)}/series_without_revenue")
+    return series.decompose_multiplicative(every)
+
+
 def trend_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return series.trend_summary(series.decompose(all_series(sales_from(spark, base_dir))))
 
@@ -152,7 +164,11 @@ def campaign_playbook_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def campaign_roi_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return campaigns.campaign_roi(profiles_from(spark, base_dir), read_table(spark, base_dir, "campaigns"))
+    """Return on each planned campaign, with customers as likely to buy as the churn forest expects."""
+    profiles = profiles_from(spark, base_dir)
+    churn_probability = churn.churn_forest(profiles).scored.select("customer_id", "churn_probability")
+    return campaigns.campaign_roi(profiles.join(churn_probability, "customer_id"), read_table(spark, base_dir, "campaigns"),
+                                  "churn_probability")
 
 
 def optimal_discount_job(spark: SparkSession, base_dir: str) -> DataFrame:

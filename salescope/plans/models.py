@@ -7,8 +7,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.functions.session import output_root
-from salescope.operators import baskets, churn, clustering, outliers
+from salescope.functions.session import output_root, read_table, write_table
+from salescope.operators import baskets, churn, clustering, outliers, responses
 from salescope.plans.baskets import product_rules
 from salescope.plans.common import profiles_from, sales_from
 
@@ -35,6 +35,24 @@ def churn_model_evaluation_job(spark: SparkSession, base_dir: str, out_dir: str
     return rows[0].unionByName(rows[1])
 
 
+def campaign_response_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Campaign history with each target's probability to respond.
+
+    Under ``out_dir`` it keeps the history, the fitted model, its holdout quality and
+    the scores of all current customers.
+    """
+    root = out_dir or f"{output_root(spark)}/campaign_responses"
+    sales = sales_from(spark, base_dir)
+    history = write_table(responses.campaign_history(sales, read_table(spark, base_dir, "campaigns"), read_table(spark, base_dir, "campaign_targets")),
+                          f"{root}/history")
+    fit = responses.fit_responses(history)
+    if fit.model is not None:
+        fit.model.write().overwrite().save(f"{root}/model")
+    write_table(fit.quality(), f"{root}/quality")
+    write_table(fit.score(profiles_from(spark, base_dir)), f"{root}/scores")
+    return fit.scored.select("campaign_id", "customer_id", "recency", "frequency", "monetary", "converted", "in_holdout", "response_probability")
+
+
 def churn_drivers_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return churn.churn_drivers(churn.churn_logistic(profiles_from(spark, base_dir)))
 

@@ -56,6 +56,17 @@ def sales_file_load_job(spark: SparkSession, base_dir: str, out_dir: str | None
     return write_table(uploads.loaded_sales(classified), f"{root}/sales")
 
 
+def duplicate_uploads_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Files that were uploaded again under a new id, and the revenue that they count twice."""
+    catalogue, rows = _inputs(spark, base_dir)
+    again = uploads.duplicate_files(catalogue, rows)
+    ids = broadcast_if_small(again.select("file_id"))
+    loaded = uploads.loaded_sales(uploads.classify_upload_rows(catalogue.join(ids, "file_id", "left_semi"), rows.join(ids, "file_id", "left_semi")))
+    revenue = loaded.groupBy("file_id").agg(F.sum("revenue").alias("repeated_revenue"))
+    return (again.join(revenue, "file_id", "left")
+            .select("file_id", "original_id", "lines", F.coalesce("repeated_revenue", F.lit(0.0)).alias("repeated_revenue")))
+
+
 def load_sales_folder_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Load the files of a folder that were not loaded before; returns all sales loaded so far.
 

@@ -282,6 +282,39 @@ def loaded_sales(classified: DataFrame, margin: float = DEFAULT_MARGIN,
             .select(*LOADED_COLUMNS))
 
 
+def duplicate_files(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """Files with the same format, header and lines as an earlier one: ``file_id``, ``original_id`` and ``lines``.
+
+    The original is the file uploaded first, of equal times the one with the
+    smallest id; files without lines are left out. A file's digest is a sum over its
+    numbered lines, so tasks can share a large file. Files with equal digests are
+    compared line by line with their original; should one differ after all, it is
+    grouped again with others like it.
+    """
+    def digest(salt: int) -> Column:
+        return F.sum(F.xxhash64(F.lit(salt), "row_no", "line").cast("decimal(38,0)")).alias(f"_digest{salt}")
+
+    spark = files.sparkSession
+    checkpoint_dir(spark)
+    like = ["file_format", "header", "lines", "_digest1", "_digest2"]
+    left = (rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"), digest(1), digest(2))
+            .join(files.select("file_id", "file_format", "header", "uploaded_at"), "file_id")).checkpoint()
+    found = None
+    while True:
+        original = F.min_by("file_id", F.struct("uploaded_at", "file_id")).over(Window.partitionBy(*like))
+        copies = left.withColumn("original_id", original).filter("file_id != original_id")
+        pairs = copies.select("file_id", "original_id")
+        equal = (rows.join(broadcast_if_small(pairs), "file_id")
+                 .join(rows.select(F.col("file_id").alias("original_id"), "row_no", F.col("line").alias("_other")), ["original_id", "row_no"])
+                 .filter(F.col("line") == F.col("_other")).groupBy("file_id").agg(F.count(F.lit(1)).alias("_equal")))
+        checked = copies.join(equal, "file_id", "left").withColumn("_same", F.coalesce(F.col("_equal") == F.col("lines"), F.lit(False))).checkpoint()
+        same = checked.filter("_same").select("file_id", "original_id", "lines")
+        found = same if found is None else found.unionByName(same)
+        left = checked.filter("not _same").select(*left.columns)
+        if left.isEmpty():
+            return found
+
+
 def upload_rejects(classified: DataFrame) -> DataFrame:
     """Every line that does not load, with the first reason it fails."""
     return classified.filter(F.col("reason").isNotNull()).select("file_id", "row_no", "reason")

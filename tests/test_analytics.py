@@ -4,10 +4,19 @@ from __future__ import annotations
 
 import pytest
 
+from salescope.functions.session import read_table
+from salescope.operators import campaigns
 from salescope.plans import analytics as a
 from salescope.plans import analytics_sql as q
+from salescope.plans.common import profiles_from
 from tests.conftest import assert_matches_sql
 
+
+def campaign_roi_by_label(spark, base_dir):
+    """Campaign returns with the churn label itself as the probability, which SQL can state."""
+    return campaigns.campaign_roi(profiles_from(spark, base_dir), read_table(spark, base_dir, "campaigns"))
+
+
 JOBS = [
     (a.cohort_retention_job, q.COHORT_RETENTION_SQL),
     (a.cohort_spend_job, q.COHORT_SPEND_SQL),
@@ -32,7 +41,7 @@ JOBS = [
     (a.trend_summary_job, q.TREND_SUMMARY_SQL),
     (a.seasonal_profile_job, q.SEASONAL_PROFILE_SQL),
     (a.what_if_job, q.WHAT_IF_SQL),
-    (a.campaign_roi_job, q.CAMPAIGN_ROI_SQL),
+    (campaign_roi_by_label, q.CAMPAIGN_ROI_SQL),
     (a.optimal_discount_job, q.OPTIMAL_DISCOUNT_SQL),
     (a.campaign_conversion_job, q.CAMPAIGN_CONVERSION_SQL),
     (a.rhythm_anomalies_job, q.RHYTHM_ANOMALIES_SQL),
