@@ -3,6 +3,7 @@ and grouping of anomalous customers."""
 
 from __future__ import annotations
 
+import functools
 import math
 
 import numpy as np
@@ -183,22 +184,102 @@ def _cell_key(cx, cy, cz) -> F.Column:
     return ((cx + _OFF) * F.lit(1 << 42) + (cy + _OFF) * F.lit(1 << 21) + (cz + _OFF)).cast("long")
 
 
+AXES = range(3)
+DIRECT = 20  # pairs that may be compared per point, before nodes are divided instead
+
+
+def _node_key(level: int) -> list[F.Column]:
+    """Place of a point in its cell's tree: every level cuts a node in four along each axis."""
+    return [F.floor(F.col(f"_v{i}") * 4 ** level).cast("long").alias(f"_k{i}") for i in AXES]
+
+
+def _tree_nodes(points: DataFrame, level: int, by: list[str]) -> DataFrame:
+    """Bounding box, size and one point of every node of a level."""
+    return (points.select(*by, *_node_key(level), *[f"_x{i}" for i in AXES])
+            .groupBy(*by, "_k0", "_k1", "_k2")
+            .agg(F.count(F.lit(1)).alias("_size"), *[F.min(f"_x{i}").alias(f"_lo{i}") for i in AXES],
+                 *[F.max(f"_x{i}").alias(f"_hi{i}") for i in AXES], F.min(F.struct(*[f"_x{i}" for i in AXES])).alias("_some")))
+
+
+def _renamed(df: DataFrame, suffix: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    return df.select(*[F.col(c).alias(c if c in keep else c + suffix) for c in df.columns])
+
+
+def _parents(df: DataFrame, suffix: str) -> DataFrame:
+    """Nodes or points with the keys of the level above, named like the nodes there."""
+    return df.withColumns({f"_p{i}{suffix}": F.shiftright(f"_k{i}{suffix}", 2) for i in AXES})
+
+
+def _near(left: DataFrame, right: DataFrame, adjacent: DataFrame, eps: float, need: int | None = None) -> DataFrame:
+    """Which groups of points on the left have points of neighbouring cells within ``eps``.
+
+    ``left`` has ``group``, ``cell`` and a place, ``right`` a ``cell`` and a place. Without
+    ``need``: every (``group``, ``nb_cell``) with at least one such pair. With it, and
+    one point per group: ``group`` and ``near``, its number of such points, which is
+    exact below ``need`` and at least ``need`` otherwise.
+
+    Cells are compared as trees of boxes. Boxes too far apart are dropped, and those
+    that settle the question end it, so crowded cells are never compared point by
+    point; the rest is, once it is little.
+    """
+    limit = DIRECT * (left.count() + right.count())
+    gap = sum(F.greatest(F.lit(0.0), F.col(f"_lo{i}_b") - F.col(f"_hi{i}_a"), F.col(f"_lo{i}_a") - F.col(f"_hi{i}_b")) ** 2 for i in AXES)
+    reach = sum(F.greatest(F.col(f"_hi{i}_b") - F.col(f"_lo{i}_a"), F.col(f"_hi{i}_a") - F.col(f"_lo{i}_b")) ** 2 for i in AXES)
+    some = sum((F.col(f"_some_a._x{i}") - F.col(f"_some_b._x{i}")) ** 2 for i in AXES)
+    points = sum((F.col(f"_x{i}_a") - F.col(f"_x{i}_b")) ** 2 for i in AXES)
+    answer = ["group", "nb_cell"] if need is None else ["group"]
+    parts, waiting, level = [], None, 0
+    while True:
+        a = _renamed(_tree_nodes(left, level, ["group", "cell"]), "_a", ("group", "cell"))
+        b = _renamed(_tree_nodes(right, level, ["cell"]).withColumnRenamed("cell", "nb_cell"), "_b", ("nb_cell",))
+        if waiting is None:
+            pairs = a.join(adjacent, "cell").join(b, "nb_cell")
+        else:
+            pairs = (waiting.join(_parents(a, "_a"), ["group", "cell", *[f"_p{i}_a" for i in AXES]])
+                     .join(_parents(b, "_b"), ["nb_cell", *[f"_p{i}_b" for i in AXES]]))
+        settled = some <= eps * eps if need is None else reach <= eps * eps
+        pairs = pairs.filter(gap <= eps * eps).withColumn("_settled", settled).checkpoint(eager=True)
+        done = pairs.filter("_settled")
+        parts.append(done.select(*answer).distinct() if need is None else done.groupBy("group").agg(F.sum("_size_b").alias("near")))
+        known = parts[-1] if need is None else _total(parts).filter(F.col("near") >= need)
+        waiting = (pairs.filter("not _settled").join(known, answer, "left_anti")
+                   .select("group", "cell", "nb_cell", "_size_a", "_size_b", *[F.col(f"_k{i}_{s}").alias(f"_p{i}_{s}") for i in AXES for s in "ab"]))
+        rest = waiting.agg(F.sum(F.col("_size_a") * F.col("_size_b"))).first()[0] or 0
+        if rest <= limit:
+            break
+        waiting, level = waiting.drop("_size_a", "_size_b").checkpoint(eager=True), level + 1
+    if rest:
+        x = [f"_x{i}" for i in AXES]
+        a = _renamed(left.select("group", "cell", *x, *[k.alias(f"_p{i}") for i, k in enumerate(_node_key(level))]), "_a", ("group", "cell"))
+        b = _renamed(right.select(F.col("cell").alias("nb_cell"), *x, *[k.alias(f"_p{i}") for i, k in enumerate(_node_key(level))]), "_b", ("nb_cell",))
+        close = (waiting.join(a, ["group", "cell", *[f"_p{i}_a" for i in AXES]]).join(b, ["nb_cell", *[f"_p{i}_b" for i in AXES]])
+                 .filter(points <= eps * eps))
+        parts.append(close.select(*answer).distinct() if need is None else close.groupBy("group").agg(F.count(F.lit(1)).alias("near")))
+    return _total(parts) if need else functools.reduce(DataFrame.unionByName, parts).distinct()
+
+
+def _total(parts: list[DataFrame]) -> DataFrame:
+    return functools.reduce(DataFrame.unionByName, parts).groupBy("group").agg(F.sum("near").alias("near"))
+
+
 def dbscan(points: DataFrame, cols: list[str], eps: float = 0.5, min_samples: int = 5) -> DataFrame:
     """DBSCAN (a point counts as its own neighbour) on a grid of cells of diameter eps.
 
-    Points sharing a cell are always neighbours, so a cell is handled as one
-    node: only pairs across neighbouring cells are compared. Core cells are
-    joined into clusters by iterative minimum-label propagation over the cell
-    graph. Returns ``customer_id``, ``cluster`` (-1 for noise) and ``is_noise``.
+    Points sharing a cell are always neighbours, so all points of a cell with
+    ``min_samples`` are core without counting, and the core points of a cell are one
+    node of the cluster graph; two cells are linked by one close pair. Core cells
+    are joined into clusters by iterative minimum-label propagation. Returns
+    ``customer_id``, ``cluster`` (-1 for noise) and ``is_noise``.
     """
     assert len(cols) == 3
     spark = points.sparkSession
+    checkpoint_dir(spark)
     side = eps / math.sqrt(3.0)
     reach = int(math.ceil(eps / side))
     pts = points.select("customer_id", *[F.col(c).cast("double").alias(f"_x{i}") for i, c in enumerate(cols)])
-    for i in range(3):
-        pts = pts.withColumn(f"_c{i}", F.floor(F.col(f"_x{i}") / side).cast("long"))
-    pts = pts.withColumn("cell", _cell_key(F.col("_c0"), F.col("_c1"), F.col("_c2")))
+    pts = pts.withColumns({f"_v{i}": F.col(f"_x{i}") / side for i in AXES})
+    pts = pts.withColumns({f"_c{i}": F.floor(f"_v{i}").cast("long") for i in AXES})
+    pts = pts.withColumn("cell", _cell_key(F.col("_c0"), F.col("_c1"), F.col("_c2"))).checkpoint(eager=True)
     cells = pts.groupBy("cell", "_c0", "_c1", "_c2").agg(F.count(F.lit(1)).alias("cell_n"))
     offs = [(a, b, c) for a in range(-reach, reach + 1) for b in range(-reach, reach + 1)
             for c in range(-reach, reach + 1) if (a, b, c) != (0, 0, 0)]
@@ -206,34 +287,26 @@ def dbscan(points: DataFrame, cols: list[str], eps: float = 0.5, min_samples: in
     adjacent = (cells.crossJoin(F.broadcast(offsets))
                 .select(F.col("cell"), _cell_key(F.col("_c0") + F.col("o0"), F.col("_c1") + F.col("o1"),
                                                  F.col("_c2") + F.col("o2")).alias("nb_cell")))
-    adjacent = adjacent.join(cells.select(F.col("cell").alias("nb_cell")), "nb_cell", "left_semi")
-    a = pts.select("customer_id", "cell", "_x0", "_x1", "_x2")
-    b = pts.select(F.col("customer_id").alias("nb_id"), F.col("cell").alias("nb_cell"),
-                   *[F.col(f"_x{i}").alias(f"_y{i}") for i in range(3)])
-    dist2 = sum((F.col(f"_x{i}") - F.col(f"_y{i}")) ** 2 for i in range(3))
-    cross = (a.join(adjacent, "cell").join(b, "nb_cell").filter(dist2 <= eps * eps)
-             .select("customer_id", "cell", "nb_id", "nb_cell"))
-    checkpoint_dir(spark)
-    cross = cross.checkpoint(eager=True)
-    counts = cross.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_cross"))
-    pts2 = (pts.select("customer_id", "cell").join(cells.select("cell", "cell_n"), "cell")
-            .join(counts, "customer_id", "left")
-            .withColumn("core", (F.col("cell_n") + F.coalesce("_cross", F.lit(0))) >= min_samples))
-    core_pts = pts2.filter("core").select("customer_id", "cell")
-    core_ids = core_pts.select(F.col("customer_id").alias("nb_id"))
-    edges = (cross.join(core_pts.select("customer_id"), "customer_id", "left_semi")
-             .join(core_ids, "nb_id", "left_semi")
-             .select(F.col("cell").alias("src"), F.col("nb_cell").alias("dst")).distinct())
-    labels = cell_components(edges, core_pts.select("cell").distinct())
-    core_label = core_pts.join(labels, "cell").select("customer_id", "label")
+    adjacent = adjacent.join(cells.select(F.col("cell").alias("nb_cell")), "nb_cell", "left_semi").checkpoint(eager=True)
+    place = ["cell", *[f"_{v}{i}" for v in "xv" for i in AXES]]
+    sized = pts.join(cells.select("cell", "cell_n"), "cell")
+    sparse = sized.filter(F.col("cell_n") < min_samples)
+    near = _near(sparse.select(F.col("customer_id").alias("group"), *place), pts.select(*place), adjacent, eps, min_samples)
+    core = F.col("cell_n") + F.coalesce("near", F.lit(0)) >= min_samples
+    marked = (sized.join(near.withColumnRenamed("group", "customer_id"), "customer_id", "left")
+              .select("customer_id", *place, core.alias("core")).checkpoint(eager=True))
+    cores = marked.filter("core").select(F.col("cell").alias("group"), *place)
+    core_cells = cores.select("cell").distinct()
+    links = _near(cores, cores.drop("group"), adjacent.filter("cell < nb_cell"), eps)  # one direction tells both
+    edges = links.select(F.col("group").alias("src"), F.col("nb_cell").alias("dst"))
+    edges = edges.union(edges.select("dst", "src")).checkpoint(eager=True)
+    labels = cell_components(edges, core_cells)
     # border points: in a cell with a core point, or next to a core point in another cell
-    same_cell = pts2.filter(~F.col("core")).join(labels, "cell").select("customer_id", "label")
-    nb_core = (cross.join(pts2.filter(~F.col("core")).select("customer_id"), "customer_id", "left_semi")
-               .join(core_ids, "nb_id", "left_semi")
-               .join(labels.withColumnRenamed("cell", "nb_cell"), "nb_cell")
-               .select("customer_id", "label"))
-    border = same_cell.unionByName(nb_core).groupBy("customer_id").agg(F.min("label").alias("label"))
-    assigned = core_label.unionByName(border)
+    others = marked.filter("not core")
+    beside = _near(others.select(F.col("customer_id").alias("group"), *place), cores.drop("group"), adjacent, eps)
+    border = (others.select("customer_id", "cell").union(beside.select("group", "nb_cell")).join(labels, "cell")
+              .groupBy("customer_id").agg(F.min("label").alias("label")))
+    assigned = marked.filter("core").join(labels, "cell").select("customer_id", "label").unionByName(border)
     ids = assigned.select("label").distinct()
     ids = global_rank(ids, ["label"], rank_col="_cid")
     out = (pts.select("customer_id").join(assigned, "customer_id", "left")
