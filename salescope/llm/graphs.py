@@ -115,8 +115,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col:
     equal vectors are one point of its graph.
     """
     rows, n, length = shards.usable(vectors, id_col, vector_col)
-    asked, n_asked, asked_length = shards.usable(queries, id_col, vector_col)
-    asked = asked if asked_length == length else asked.limit(0)
+    asked, n_asked, _ = shards.usable(queries, id_col, vector_col, length)
     n_shards, n_blocks = n // SHARD_ROWS + 1, n_asked // QUERY_ROWS + 1
 
     def graph(table: pa.Table) -> pa.Table:

@@ -37,7 +37,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from salescope.llm.tables import saved
 
-MAX_WORDS = 250_000  # words whose ids a Python worker keeps, to bound its memory
+MAX_WORDS = 100_000  # words whose ids a Python worker keeps, to bound its memory
 GROUPS = 40
 LARGE = 5  # pieces above this part of a sequence are large: no more fit into one
 ROWS_PER_BUCKET = 50_000
@@ -95,7 +95,6 @@ def pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
         tokenizer = Tokenizer.from_str(content.value)
-        tokenizer.encode_special_tokens = True  # in a text, their names are ordinary text
         words: dict[str, bytes] = {}
         for batch in batches:
             rows = []

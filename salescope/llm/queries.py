@@ -90,7 +90,7 @@ def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Probability that each document is good, and whether it is more likely good than bad."""
-    docs = read_table(spark, base_dir, "documents")
+    docs = read_table(spark, base_dir, "documents").drop("quality_score")
     model = quality.fit(docs, read_table(spark, base_dir, "labels"))
     return (quality.scored(docs, model).select("doc_id", F.col("quality_score").alias("score"))
             .withColumn("accepted", F.col("score") >= 0.5))

@@ -376,7 +376,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """``docs`` with repeated passages cut from ``text_col``; of a character that is cut in part nothing stays.
 
     Documents of which nothing but white space is left are dropped. Ids must be
-    unique; a repeated row is returned once.
+    unique; a repeated row is returned once. Documents without an id stay as they are.
     """
     @F.pandas_udf("string")
     def text(kept):
@@ -384,4 +384,5 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     left = remove_repeats(docs, id_col, text_col, length).select(F.col(id_col), text("kept").alias(text_col))
     columns = docs.drop(text_col).dropDuplicates([id_col])
-    return columns.join(left.dropDuplicates([id_col]).filter(F.col(text_col).rlike(r"\S")), id_col).select(*docs.columns)
+    return (columns.join(left.dropDuplicates([id_col]).filter(F.col(text_col).rlike(r"\S")), id_col).select(*docs.columns)
+            .unionByName(docs.filter(F.col(id_col).isNull())))

@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 MAX_TASKS = 10_000
 
 
-def usable(vectors: DataFrame, id_col: str, vector_col: str) -> tuple[DataFrame, int, int]:
+def usable(vectors: DataFrame, id_col: str, vector_col: str, length: int | None = None) -> tuple[DataFrame, int, int]:
     """Rows (``id``, ``vector``) that can be compared, their number and the vectors' length.
 
     Vectors that are null or zero, hold a null or a number that is not finite,
-    or differ in length from most others are left out.
+    or differ from ``length``, by default that of most vectors, are left out.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
     rows = rows.filter("id is not null and vector is not null and exists(vector, x -> x != 0) and "
                        "forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('inf'))")
-    length = rows.agg(F.mode(F.size("vector"), True)).first()[0] or 0
+    if length is None:
+        length = rows.agg(F.mode(F.size("vector"), True)).first()[0] or 0
     rows = rows.filter(F.size("vector") == length)
     return rows, rows.count(), length
 
