@@ -29,7 +29,7 @@ UNIT = 1_000_000_000  # a share of one
 PIECE = 1 << 22  # bytes of a text that are cut into terms at a time
 CHUNK = 4096  # terms of a run that travel together
 _TERM = re.compile(rb"[A-Za-z\x80-\xff]+")
-_RUN = "lang string, shard int, first binary, terms array<binary>, docs array<bigint>, ends array<int>, sources array<string>, counts array<bigint>"
+_RUN = "lang string, shard int, first binary, terms array<binary>, docs array<bigint>, ends array<int>, names array<string>, sources array<int>, counts array<bigint>"
 _COUNTS = "lang string, term string, source string, count bigint, total bigint"
 
 
@@ -48,31 +48,34 @@ def _pieces(text: bytes) -> Iterator[list[bytes]]:
 def _run(counts: dict, docs: dict, shards: int) -> Iterator[pa.RecordBatch]:
     """One block as rows of at most CHUNK terms each, sorted by language, shard and term."""
     for lang in sorted({lang for lang, _ in counts}):
-        sources = sorted(source for known, source in counts if known == lang)
+        names = sorted(source for known, source in counts if known == lang)
+        found: dict[bytes, list[int]] = {}  # per term: its documents, then number of the source and count in turn
+        for k, source in enumerate(names):
+            having = docs[lang, source]
+            for term, n in counts[lang, source].items():
+                if term in found:
+                    found[term][0] += having[term]
+                    found[term] += k, n
+                else:
+                    found[term] = [having[term], k, n]
         by_shard: dict[int, list[bytes]] = {}
-        for term in set().union(*(counts[lang, s] for s in sources)):
+        for term in found:
             by_shard.setdefault(zlib.crc32(term) % shards, []).append(term)
         rows = []
         for shard, terms in sorted(by_shard.items()):
             terms.sort()
             for i in range(0, len(terms), CHUNK):
                 part = terms[i:i + CHUNK]
-                seen, ends, names, numbers = [0] * len(part), [], [], []
-                for k, term in enumerate(part):
-                    for s in sources:
-                        n = counts[lang, s].get(term)
-                        if n:
-                            names.append(s)
-                            numbers.append(n)
-                            seen[k] += docs[lang, s][term]
-                    ends.append(len(names))
-                rows.append((lang, shard, part[0], part, seen, ends, names, numbers))
-        if rows:
-            yield from _batch(rows, _RUN_SCHEMA)
+                places = [found[t] for t in part]
+                flat = np.array([v for p in places for v in p[1:]], np.int64)
+                ends = np.cumsum([len(p) // 2 for p in places])
+                rows.append((lang, shard, part[0], part, [p[0] for p in places], ends, names, flat[::2], flat[1::2]))
+        yield from _batch(rows, _RUN_SCHEMA)
 
 
 _RUN_SCHEMA = pa.schema([("lang", pa.string()), ("shard", pa.int32()), ("first", pa.binary()), ("terms", pa.list_(pa.binary())),
-                         ("docs", pa.list_(pa.int64())), ("ends", pa.list_(pa.int32())), ("sources", pa.list_(pa.string())),
+                         ("docs", pa.list_(pa.int64())), ("ends", pa.list_(pa.int32())), ("names", pa.list_(pa.string())),
+                         ("sources", pa.list_(pa.int32())),
                          ("counts", pa.list_(pa.int64()))])
 _COUNTS_SCHEMA = pa.schema([("lang", pa.string()), ("term", pa.binary()), ("source", pa.string()), ("count", pa.int64()), ("total", pa.int64())])
 
@@ -82,6 +85,17 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
 
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Rows of runs; the counts stay packed, since most terms are too rare to be looked at."""
+    for batch in batches:
+        lang, shard = batch.column("lang").to_pylist(), batch.column("shard").to_pylist()
+        lists = [batch.column(c) for c in ("terms", "docs", "ends", "names", "sources", "counts")]
+        for i in range(batch.num_rows):
+            terms, docs, ends, names, sources, counts = (c[i].values for c in lists)
+            yield (lang[i], shard[i], terms.to_pylist(), docs.to_pylist(), ends.to_numpy(), names.to_pylist(),
+                   sources.to_numpy(), counts.to_numpy())
+
+
 def _merged(chunks: Iterator[tuple]) -> Iterator[tuple[bytes, list[tuple]]]:
     """Every term with its places ``(chunk, position)`` in all runs.
 
@@ -106,7 +120,7 @@ def _merged(chunks: Iterator[tuple]) -> Iterator[tuple[bytes, list[tuple]]]:
 
 
 def frequencies(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source",
-                min_docs: int = 10, block: int = 250_000, shards: int | None = None) -> DataFrame:
+                min_docs: int = 10, block: int = 500_000, shards: int | None = None) -> DataFrame:
     """Occurrences of terms: ``lang``, ``term``, ``source``, ``count`` there and ``total`` in the language.
 
     A term is a run of letters and signs beyond ASCII, with A-Z lower-cased. A
@@ -136,16 +150,15 @@ def frequencies(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
         yield from _run(counts, having, shards)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for i in range(batch.num_rows) for row in zip(*(c.to_pylist() for c in batch.slice(i, 1).columns)))
         done = []
-        for (lang, _), chunks in groupby(rows, key=lambda row: row[:2]):
-            for term, places in _merged(row[3:] for row in chunks):
+        for (lang, _), chunks in groupby(_chunks(batches), key=lambda row: row[:2]):
+            for term, places in _merged(row[2:] for row in chunks):
                 if sum(chunk[1][i] for chunk, i in places) < min_docs:
                     continue
                 found: Counter = Counter()
-                for (_, _, ends, sources, numbers), i in places:
+                for (_, _, ends, names, sources, numbers), i in places:
                     for k in range(ends[i - 1] if i else 0, ends[i]):
-                        found[sources[k]] += numbers[k]
+                        found[names[sources[k]]] += int(numbers[k])
                 total = sum(found.values())
                 done.extend((lang, term, source, n, total) for source, n in sorted(found.items()))
                 if len(done) >= CHUNK:
