@@ -17,12 +17,16 @@ from __future__ import annotations
 import base64
 import codecs
 import gc
+from array import array
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,10 +36,10 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 # Entries a Python worker keeps before it starts afresh, to bound its memory.
 MAX_TRANSITIONS = 100_000
-MAX_WORDS = 150_000
-MAX_BORDERS = 250_000
+MAX_WORDS = 100_000
+MAX_BORDERS = 150_000
 
-KEPT = 7  # bytes into a word up to which transitions are kept; few words share more
+PART = 1 << 22  # bytes of text whose new words are encoded together
 LAG = 24  # pending bytes from which on certain tokens are emitted
 
 NEVER = float("inf")
@@ -67,11 +71,17 @@ class Transducer:
                     self.token_at.append(None)
             self.token_at[node] = rank
         self.sides: dict[tuple[bytes, int], tuple] = {}
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.forget_words()
         self.borders: dict[int, bool] = {}
         self.states: dict[tuple, State] = {}
         self.reset()
 
+    def forget_words(self) -> None:
+        """Words get numbers as they are met; the tokens of word n are ``flat[begins[n]:begins[n + 1]]``."""
+        self.words: defaultdict[str, int] = defaultdict()
+        self.words.default_factory = self.words.__len__
+        self.flat, self.begins = array("i"), array("q", [0])
+
     def reset(self) -> None:
         """Forget all states; links that may lead in circles are cut, so that the memory is free at once."""
         for state in self.states.values():
@@ -150,58 +160,82 @@ class Transducer:
         state.edges[byte] = after, out
         return after, out
 
-    def _end(self, state: State, rest: bytes) -> list[int | None]:
-        """Token ends after the ``rest`` of a short word: the same steps, without keeping states that few words share."""
-        ends, open_, children, token_at, borders = list(state.ends), state.open, self.children, self.token_at, self.borders
-        for byte in rest:
-            still, last = [], None
-            for place, node in open_:
-                node = children.get(node << 8 | byte)
-                if node is not None:
-                    still.append((place, node))
-                    if last is None:
-                        token, before = token_at[node], ends[place]
-                        if token is not None:
-                            fits = before is None or borders.get(before << 32 | token)
-                            if fits is None:
-                                fits = self.apart(before, token)
-                            if fits:
-                                last = token
-            still.append((len(ends), 0))
-            ends.append(last)
-            open_ = still
-        return ends
+    def _traced(self, ends: Sequence[int | None], place: int) -> list[int]:
+        """The tokens up to ``place``."""
+        found, tokens = [], self.tokens
+        while place:
+            token = ends[place]
+            found.append(token)
+            place -= len(tokens[token])
+        found.reverse()
+        return found
 
     def encode(self, word: bytes) -> tuple[int, ...]:
         """Token ranks of one piece of the split text."""
-        state, out, ends = self.start, [], None
-        for i, byte in enumerate(word):
-            edge = state.edges.get(byte)
-            if edge is None:
-                if i >= KEPT and len(word) < LAG:
-                    ends = self._end(state, word[i:])
-                    break
-                edge = self._step(state, byte)
-            state, certain = edge
+        state, out = self.start, []
+        for byte in word:
+            state, certain = state.edges.get(byte) or self._step(state, byte)
             if certain:
                 out += certain
-        ends = ends or state.ends
-        place, rest, tokens = len(ends) - 1, [], self.tokens
-        while place:
-            rest.append(ends[place])
-            place -= len(tokens[ends[place]])
-        return (*out, *reversed(rest))
-
-    def encode_text(self, text: str, split: regex.Pattern) -> list[int]:
-        out: list[int] = []
-        words = self.words
-        for word in split.findall(text):
-            ids = words.get(word)
-            if ids is None:
-                ids = words[word] = self.encode(word.encode())
-            out += ids
-        if len(words) > MAX_WORDS:
-            words.clear()
+        return (*out, *self._traced(state.ends, len(state.ends) - 1))
+
+    def encode_words(self, words: Sequence[str]) -> list[Sequence[int]]:
+        """Token ranks of many words.
+
+        Words too short to emit a token before their end are taken in the order of
+        their bytes, and each goes on from the last state that it shares with the
+        one before, so no common prefix is read twice.
+        """
+        children, token_at, borders = self.children, self.token_at, self.borders
+        out: list[Sequence[int]] = [()] * len(words)
+        ends, opens, before = list(self.start.ends), [self.start.open], b""
+        for word, number in sorted([(w.encode(), n) for n, w in enumerate(words)]):
+            if len(word) >= LAG:
+                out[number] = self.encode(word)
+                continue
+            shared = 0
+            for x, y in zip(word, before):
+                if x != y:
+                    break
+                shared += 1
+            del ends[shared + 1:], opens[shared + 1:]
+            open_, before = opens[shared], word
+            for byte in word[shared:]:
+                still, last = [], None
+                for place, node in open_:
+                    node = children.get(node << 8 | byte)
+                    if node is not None:
+                        still.append((place, node))
+                        if last is None:
+                            token, left = token_at[node], ends[place]
+                            if token is not None:
+                                fits = left is None or borders.get(left << 32 | token)
+                                if fits is None:
+                                    fits = self.apart(left, token)
+                                if fits:
+                                    last = token
+                still.append((len(ends), 0))
+                ends.append(last)
+                opens.append(still)
+                open_ = still
+            out[number] = self._traced(ends, len(word))
+        return out
+
+    def encode_texts(self, texts: Sequence[str], split: regex.Pattern) -> list[np.ndarray]:
+        """Token ranks of every text."""
+        cut = [np.fromiter(map(self.words.__getitem__, split.findall(text)), np.int64) for text in texts]
+        new = list(islice(reversed(self.words), len(self.words) - len(self.begins) + 1))[::-1]
+        for ids in self.encode_words(new):
+            self.flat.extend(ids)
+            self.begins.append(len(self.flat))
+        flat, begins = np.array(self.flat, np.int32), np.array(self.begins, np.int64)
+        out = []
+        for words in cut:
+            sizes = begins[words + 1] - begins[words]
+            shift = begins[words] - np.cumsum(sizes) + sizes
+            out.append(flat[np.repeat(shift, sizes) + np.arange(sizes.sum())])
+        if len(self.words) > MAX_WORDS:
+            self.forget_words()
         if len(self.borders) > MAX_BORDERS:
             self.borders.clear()
         if self.transitions > MAX_TRANSITIONS:
@@ -239,6 +273,15 @@ def _rank_file(docs: DataFrame, path: str):
         return docs.sparkSession.sparkContext.broadcast(file.read())
 
 
+def _parts(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Runs of texts of about PART bytes together; a longer text is a run of its own."""
+    start = 0
+    while start < len(sizes):
+        end = start + max(1, int(np.searchsorted(np.cumsum(sizes[start:]), PART, "right")))
+        yield start, end
+        start = end
+
+
 def encode(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: str = "text",
            pattern: str = PATTERN) -> DataFrame:
     """One row per document: its id and ``ids``, the token ranks of its whole text.
@@ -252,9 +295,10 @@ def encode(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: st
         coder, split = transducer(content.value), regex.compile(pattern)
         gc.disable()  # it would scan the many states again and again
         for batch in batches:
-            for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                rows = [np.array(coder.encode_text(t.as_py() or "", split), np.int32) for t in part[1]]
-                yield pa.RecordBatch.from_arrays([part[0], pa.array(rows, pa.list_(pa.int32()))], names=["id", "ids"])
+            for start, end in _parts(pc.binary_length(batch[1]).fill_null(0).to_numpy()):
+                texts = [t or "" for t in batch[1].slice(start, end - start).to_pylist()]
+                yield pa.RecordBatch.from_arrays([batch[0].slice(start, end - start),
+                                                  pa.array(coder.encode_texts(texts, split), pa.list_(pa.int32()))], names=["id", "ids"])
         gc.enable()
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

@@ -14,6 +14,7 @@ def _powers(n: int, base: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up), np.cumprod(down)
 
 
+KEPT = 1 << 19  # powers that a Python worker keeps per base
 _POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
@@ -21,9 +22,12 @@ class PrefixHashes:
     """Hashes of any substrings of ``data`` in constant time."""
 
     def __init__(self, data: np.ndarray, base: int = BASES[0]):
-        if base not in _POWERS or len(_POWERS[base][0]) <= len(data):
-            _POWERS[base] = _powers(len(data) + (1 << 16), base)
-        up, self.down = _POWERS[base]
+        if len(data) >= KEPT:  # rare, and too large to keep
+            up, self.down = _powers(len(data) + 1, base)
+        else:
+            if base not in _POWERS:
+                _POWERS[base] = _powers(KEPT, base)
+            up, self.down = _POWERS[base]
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=self.sums[1:])
 

@@ -25,7 +25,8 @@ def coders(request):
 
 def check(coders, text):
     ours, library = coders
-    ids = ours.encode_text(text, bpe.regex.compile(bpe.PATTERN))
+    [ids] = ours.encode_texts([text], bpe.regex.compile(bpe.PATTERN))
+    ids = ids.tolist()
     assert ids == library.encode_ordinary(text), text[:80]
     assert "".join(bpe.decode_stream(([i] for i in ids), ours.tokens)) == text
 
