@@ -122,7 +122,8 @@ def profile_anomalies(profiles: DataFrame, contamination: float = 0.05, seed: in
     feats = RFM
     data = profiles.select("customer_id", *[F.col(c).cast("double").alias(c) for c in feats])
     forest = fit_isolation_forest(data, feats, ["customer_id"], seed=seed)
-    scored = isolation_scores(data, forest)
+    checkpoint_dir(data.sparkSession)
+    scored = isolation_scores(data, forest).checkpoint(eager=True)  # read for the cut and again for the result
     cut = exact_quantiles(scored, ["raw"], [contamination], tie_col="customer_id").select(
         F.col("value").alias("_cut"))
     out = scored.crossJoin(F.broadcast(cut)).withColumn("score", F.col("raw") - F.col("_cut"))
@@ -144,7 +145,8 @@ def transaction_anomalies(sales: DataFrame, contamination: float = 0.01, seed: i
     data = lines.select("*", *[F.col(c).cast("double").alias(f"_f_{c}") for c in feats])
     fcols = [f"_f_{c}" for c in feats]
     forest = fit_isolation_forest(data, fcols, ["invoice_no", "line_no", "customer_id", "stock_code", "ts"], seed=seed)
-    scored = isolation_scores(data, forest)
+    checkpoint_dir(data.sparkSession)
+    scored = isolation_scores(data, forest).checkpoint(eager=True)  # read for the cut and again for the result
     cut = scored.agg(F.percentile_approx("raw", contamination, accuracy).alias("_cut"))
     out = scored.crossJoin(F.broadcast(cut)).withColumn("score", F.col("raw") - F.col("_cut"))
     return out.filter(F.col("score") < 0).select("invoice_no", "line_no", "customer_id", "stock_code", "ts",
