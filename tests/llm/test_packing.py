@@ -67,7 +67,6 @@ def test_small_plans(counts):
 
 def test_words_have_the_library_tokens(sf01):
     tokenizer, words = Tokenizer.from_file(PATH), {}
-    tokenizer.encode_special_tokens = True
     texts = pq.read_table(os.path.join(sf01, "documents.parquet"), columns=["text"])["text"].to_pylist()[:400]
     texts += ["".join(random.Random(i).choice("aİŉǅéE\u0301ΣΣ's.,!1½ \xa0\u2028'") for _ in range(60)) for i in range(3000)]
     for text in texts:
@@ -81,7 +80,6 @@ def test_documents_keep_their_tokens(spark):
     texts = {i: " ".join(rng.choice(words) for _ in range(rng.randrange(900))) for i in range(60)} | {90: None, 91: "", 92: "\n \n"}
     docs = spark.createDataFrame([(t, i, "z") for i, t in texts.items()], "text string, doc_id long, length string").repartition(3)
     tokenizer = Tokenizer.from_file(PATH)
-    tokenizer.encode_special_tokens = True
     got, ends = defaultdict(list), defaultdict(list)
     for r in packing.pack(docs, PATH, length=512).collect():
         got[r.doc_id].append((r.piece, r.start, r.length, r.ids_crc32))
