@@ -3,8 +3,10 @@
 One classifier reads the text content (hashed character n-grams), the other the
 page metadata: source, language, length and layout. In each round both label the
 documents without a label that they are surest about, and each adds the other's
-choices to its own training rows. At the end both are calibrated on labelled
-rows that took no part in training, and their calibrated outputs are combined.
+choices to its own training rows. All documents without a label take part: Spark
+scores them anew in every round, and only the chosen ones reach the driver. At the
+end both are calibrated on labelled rows that took no part in training, and their
+calibrated outputs are combined.
 """
 
 from __future__ import annotations
@@ -15,10 +17,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from salescope.llm.tables import saved
+
 CONTENT = 1024  # buckets of the content n-grams
 SOURCES, LANGUAGES = 32, 8  # buckets of the metadata values
 SLICE = 1 << 20
@@ -100,28 +105,64 @@ class Model:
         return _sigmoid(self.joint.logit(np.stack([c.logit(x) for c, x in zip(self.views, views)], 1)))
 
 
-def co_train(views: list[np.ndarray], labels: np.ndarray) -> Model:
-    """Fit both views; ``labels`` are 1, 0, or -1 for rows without one. Every fourth labelled row calibrates."""
-    known = np.flatnonzero(labels >= 0)
-    held, seen = known[::4], np.setdiff1d(known, known[::4])
-    if min((labels[part] == c).sum() for part in (held, seen) for c in (0, 1)) == 0:
-        return Model([], None, float(labels[known].mean()) if len(known) else 1.0)
-    rows, answers = [seen, seen], [labels[seen], labels[seen]]
-    pool = np.flatnonzero(labels < 0)
+def _unpacked(rows: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+    """Both views of saved rows; there must be at least one."""
+    return [np.frombuffer(b"".join(rows[c].to_pylist()), np.float16).astype(np.float32).reshape(rows.num_rows, -1) for c in ("content", "page")]
+
+
+def _surest(rows: DataFrame, fitted: list[Classifier], used: np.ndarray, each: int) -> pa.Table:
+    """What each view is surest about among the rows without a label.
+
+    Every such row is scored. Per view, answer and group of sources the ``each``
+    surest different documents are taken, so that copies count once and neither
+    a very common source nor a rare one is left to chance.
+    """
+    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                fresh = ~np.isin(batch["key"].to_numpy(), used)
+                for view, (classifier, x) in enumerate(zip(fitted, _unpacked(batch))):
+                    logit = classifier.logit(x)
+                    sure = np.flatnonzero(fresh & (_sigmoid(np.abs(logit)) >= CONFIDENT))
+                    part = batch.select(["key", "origin"]).take(pa.array(sure))
+                    yield pa.RecordBatch.from_arrays([*part.columns, pa.array(np.full(len(sure), view, np.int32)), pa.array((logit[sure] > 0).astype(np.int32)),
+                                                      pa.array(np.abs(logit[sure]).astype(float))], names=["key", "origin", "view", "answer", "surety"])
+
+    found = rows.filter("label is null").select("key", "origin", "content", "page").mapInArrow(
+        judged, "key long, origin int, view int, answer int, surety double").dropDuplicates(["key", "view"])
+    order = Window.partitionBy("view", "answer", "origin").orderBy(F.desc("surety"), "key")
+    return found.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= each).select("key", "view", "answer").toArrow().sort_by(
+        [("view", "ascending"), ("key", "ascending")])
+
+
+def co_train(rows: DataFrame, each: int = 40) -> Model:
+    """Fit both views on a table of ``key``, ``label`` (1, 0 or null), ``origin`` and the packed views ``content`` and ``page``.
+
+    The rows with a label must fit the driver. Every fourth of them calibrates.
+    A round adds at most ``each`` documents per view, answer and group of sources.
+    """
+    known = rows.filter("label is not null").toArrow().sort_by("key")
+    labels = known["label"].to_numpy()
+    held = np.arange(len(labels)) % 4 == 0
+    if min((labels[part] == c).sum() for part in (held, ~held) for c in (0, 1)) == 0:
+        return Model([], None, float(labels.mean()) if len(labels) else 1.0)
+    views = _unpacked(known)
+    inputs, answers = [x[~held] for x in views], [labels[~held]] * 2
+    used = np.array([], np.int64)
     for turn in range(ROUNDS + 1):
-        fitted = [Classifier.fit(x[r], y) for x, r, y in zip(views, rows, answers)]
-        if turn == ROUNDS or not len(pool):
+        fitted = [Classifier.fit(x, y) for x, y in zip(inputs, answers)]
+        chosen = _surest(rows, fitted, used, each) if turn < ROUNDS else None
+        if not chosen:
             break
-        share, used = len(pool) // (ROUNDS + 1) + 1, []
-        for i in (0, 1):
-            p = _sigmoid(fitted[i].logit(views[i][pool]))
-            good, bad = np.argsort(-p)[:share], np.argsort(p)[:share]
-            good, bad = good[p[good] >= CONFIDENT], bad[p[bad] <= 1 - CONFIDENT]
-            both = np.r_[good, bad]
-            rows[1 - i] = np.r_[rows[1 - i], pool[both]]
-            answers[1 - i] = np.r_[answers[1 - i], np.ones(len(good), int), np.zeros(len(bad), int)]
-            used.append(both)
-        pool = np.delete(pool, np.unique(np.concatenate(used)))
+        keys = rows.sparkSession.createDataFrame(chosen.select(["key"])).distinct()  # bounded by ``each``
+        added = rows.filter("label is null").join(F.broadcast(keys), "key", "left_semi").dropDuplicates(["key"]).toArrow().sort_by("key")
+        place, more = added["key"].to_numpy(), _unpacked(added)
+        for view in (0, 1):
+            mine = chosen.filter(pc.equal(chosen["view"], view))
+            at = np.searchsorted(place, mine["key"].to_numpy())
+            inputs[1 - view] = np.r_[inputs[1 - view], more[1 - view][at]]
+            answers[1 - view] = np.r_[answers[1 - view], mine["answer"].to_numpy()]
+        used = np.r_[used, place]
     outputs = np.stack([c.logit(x[held]) for c, x in zip(fitted, views)], 1)
     return Model(fitted, Classifier.fit(outputs, labels[held]))
 
@@ -145,27 +186,23 @@ def _column(docs: DataFrame, name: str) -> Column:
 
 
 def fit(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col: str = "doc_id", text_col: str = "text",
-        source_col: str = "source", lang_col: str = "lang", max_labelled: int = 8000, max_unlabelled: int = 8000) -> Model:
-    """Train on a bounded sample: about ``max_labelled`` labelled documents and ``max_unlabelled`` others."""
+        source_col: str = "source", lang_col: str = "lang", max_labelled: int = 8000) -> Model:
+    """Train on about ``max_labelled`` of the labelled documents and on all others, whose labels are not looked at."""
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).dropna()
     draw = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30)
-    n_labels, n_docs = known.count(), docs.count()
-    chosen = known.filter(draw < max_labelled / max(n_labels, 1)).limit(2 * max_labelled).dropDuplicates(["id"])
+    chosen = known.filter(draw < max_labelled / max(known.count(), 1)).limit(2 * max_labelled).dropDuplicates(["id"])
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), _column(docs, source_col).alias("source"),
-                       _column(docs, lang_col).alias("lang"))
-    spare = F.pmod(F.xxhash64("id", F.lit("pool")), F.lit(1 << 30)) / (1 << 30) < max_unlabelled / max(n_docs, 1)
-    rows = rows.join(F.broadcast(chosen), "id", "left").filter(F.col("label").isNotNull() | spare)  # at most 2 * max_labelled small rows
+                       _column(docs, lang_col).alias("lang")).join(F.broadcast(chosen), "id", "left")  # at most 2 * max_labelled small rows
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, (content, page) in _parts(batches, "text", "source", "lang"):
-            yield pa.RecordBatch.from_arrays([part["draw"], part["label"], pa.array([x.astype(np.float16).tobytes() for x in content], pa.binary()),
-                                              pa.array([x.tobytes() for x in page], pa.binary())], names=["draw", "label", "content", "page"])
-
-    rows = rows.select(F.xxhash64("id").alias("draw"), "label", "text", "source", "lang")
-    found = rows.mapInArrow(packed, "draw long, label int, content binary, page binary").toArrow().sort_by("draw")
-    views = [np.frombuffer(b"".join(found[c].to_pylist()), t).astype(np.float32).reshape(len(found), -1)
-             for c, t in (("content", np.float16), ("page", np.float32))] if len(found) else _views([], [], [])
-    return co_train(views, found["label"].fill_null(-1).to_numpy())
+        for part, views in _parts(batches, "text", "source", "lang"):
+            yield pa.RecordBatch.from_arrays([part["key"], part["label"], part["origin"], *(
+                pa.array([row.tobytes() for row in x.astype(np.float16)], pa.binary()) for x in views)], names=names)
+
+    names = ["key", "label", "origin", "content", "page"]
+    rows = rows.select(F.xxhash64("text", "source", "lang").alias("key"), "label",
+                       (F.crc32(F.coalesce("source", F.lit("")).cast("binary")) % SOURCES).cast("int").alias("origin"), "text", "source", "lang")
+    return co_train(saved(rows.mapInArrow(packed, "key long, label int, origin int, content binary, page binary"), "quality-views"))
 
 
 def scored(docs: DataFrame, model: Model, text_col: str = "text", source_col: str = "source", lang_col: str = "lang",
