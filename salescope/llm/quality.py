@@ -72,19 +72,24 @@ class Classifier:
 
     @classmethod
     def fit(cls, x: np.ndarray, y: np.ndarray, steps: int = 150, decay: float = 1e-4) -> Classifier:
-        mean, scale = x.mean(0), x.std(0) + 1e-3
-        z = np.c_[(x - mean) / scale, np.ones(len(x))].astype(np.float32)
-        each = np.where(y == 1, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1)).astype(np.float32)  # both classes weigh the same
-        rate = 4 / max(float((each * (z ** 2).sum(1)).sum()), 1e-9)
-        weights = before = np.zeros(z.shape[1], np.float32)
+        """Accelerated gradient steps. ``x`` is standardised within the products, so that it is never copied."""
+        parts = [x[i:i + PART] for i in range(0, len(x), PART)]
+        mean = sum(part.sum(0, dtype=float) for part in parts) / len(x)
+        scale = np.sqrt(sum(((part - mean) ** 2).sum(0) for part in parts) / len(x)) + 1e-3
+        each = np.where(y == 1, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1))  # both classes weigh the same
+        sizes = np.concatenate([(((part - mean) / scale) ** 2).sum(1) + 1 for part in parts])
+        rate = 4 / max(float(each @ sizes), 1e-9)
+        weights = before = np.zeros(x.shape[1] + 1)
         for step in range(steps):
             ahead = weights + step / (step + 3) * (weights - before)
-            wrong = each * (1 / (1 + np.exp(-np.clip(z @ ahead, -30, 30))) - y)
-            before, weights = weights, ahead - rate * (wrong @ z + decay * ahead)
+            wrong = each * (_sigmoid(cls(mean, scale, ahead).logit(x)) - y)
+            slope = np.r_[((wrong.astype(x.dtype) @ x) - wrong.sum() * mean) / scale, wrong.sum()]
+            before, weights = weights, ahead - rate * (slope + decay * ahead)
         return cls(mean, scale, weights)
 
     def logit(self, x: np.ndarray) -> np.ndarray:
-        return (x - self.mean) / self.scale @ self.weights[:-1] + self.weights[-1]
+        slope = self.weights[:-1] / self.scale
+        return x @ slope.astype(x.dtype) + (self.weights[-1] - self.mean @ slope)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -130,9 +135,11 @@ def _surest(rows: DataFrame, fitted: list[Classifier], used: np.ndarray, each: i
 
     found = rows.filter("label is null").select("key", "origin", "content", "page").mapInArrow(
         judged, "key long, origin int, view int, answer int, surety double").dropDuplicates(["key", "view"])
-    order = Window.partitionBy("view", "answer", "origin").orderBy(F.desc("surety"), "key")
-    return found.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= each).select("key", "view", "answer").toArrow().sort_by(
-        [("view", "ascending"), ("key", "ascending")])
+    found = found.withColumn("share", F.pmod("key", F.lit(64)))
+    for group in (["share"], []):  # first within shares of a group, since one source may hold most documents
+        order = Window.partitionBy("view", "answer", "origin", *group).orderBy(F.desc("surety"), "key")
+        found = found.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= each)
+    return found.select("key", "view", "answer").toArrow().sort_by([("view", "ascending"), ("key", "ascending")])
 
 
 def co_train(rows: DataFrame, each: int = 40) -> Model:
