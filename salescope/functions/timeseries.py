@@ -138,6 +138,57 @@ def _hannan_rissanen(w: np.ndarray, p: int, q: int):
     return beta[:p], beta[p:]
 
 
+def _autocovariances(ar: np.ndarray, ma: np.ndarray, n: int) -> np.ndarray:
+    """The first ``n`` autocovariances of a stationary ARMA process with shocks of variance 1."""
+    size = max(len(ar), len(ma) + 1)
+    step = np.eye(size, k=1)
+    step[:len(ar), 0] = ar
+    shock = np.zeros(size)
+    shock[0], shock[1:len(ma) + 1] = 1.0, ma
+    state = np.linalg.solve(np.eye(size * size) - np.kron(step, step), np.outer(shock, shock).ravel()).reshape(size, size)
+    found = []
+    for _ in range(min(size, n)):
+        found.append(float(state[0, 0]))
+        state = step @ state
+    lags = ar.tolist()
+    while len(found) < n:  # beyond the moving average, the recursion of the process itself
+        found.append(sum(c * found[-1 - i] for i, c in enumerate(lags)))
+    return np.array(found)
+
+
+def _exact_fit(w: np.ndarray, ar: np.ndarray, ma: np.ndarray, with_mean: bool):
+    """Maximum of the exact Gaussian likelihood, sought from the given coefficients.
+
+    All months count, the first ones too, through the covariance of the whole
+    series. Returns (ar, ma, mean, variance of the shocks), the variance with
+    one degree of freedom less per estimated coefficient.
+    """
+    n, p = len(w), len(ar)
+    apart = np.abs(np.subtract.outer(np.arange(n), np.arange(n)))
+
+    def parts(coefs: np.ndarray):
+        root = np.linalg.cholesky(_autocovariances(coefs[:p], coefs[p:], n)[apart])
+        white = np.linalg.solve(root, np.column_stack([w, np.ones(n)]))
+        mean = float(white[:, 0] @ white[:, 1] / (white[:, 1] @ white[:, 1])) if with_mean else 0.0
+        squares = float(((white[:, 0] - mean * white[:, 1]) ** 2).sum())
+        return mean, squares, 2 * float(np.log(np.diag(root)).sum())
+
+    def cost(coefs: np.ndarray) -> float:
+        if not (_stable(coefs[:p]) and _stable(-coefs[p:])):
+            return 1e300
+        try:
+            _mean, squares, spread = parts(coefs)
+        except np.linalg.LinAlgError:
+            return 1e300
+        return n * math.log(squares) + spread if squares > 0 else 1e300
+
+    best = np.concatenate([ar, ma])
+    if len(best):
+        best = _nelder_mead(cost, best, iters=100)
+    mean, squares, _spread = parts(best)
+    return best[:p], best[p:], mean, squares / max(n - len(best) - with_mean, 1)
+
+
 def _psi_weights(ar: np.ndarray, ma: np.ndarray, diff_poly: np.ndarray, h: int) -> np.ndarray:
     """psi weights of (1 - ar(B)) D(B) y = (1 + ma(B)) e, for horizon h."""
     phi_full = np.convolve(np.concatenate([[1.0], -ar]), diff_poly)
@@ -190,7 +241,8 @@ def arima_forecast(y: np.ndarray, h: int, p_max: int = 2, d_max: int = 1, q_max:
     """Lowest-AIC ARIMA over the grid (failed fits skipped, else the fallback order).
 
     All orders are judged on the residuals of the same months, those that every
-    order has, so the choice does not depend on the unit of ``y``.
+    order has, so the choice does not depend on the unit of ``y``. The chosen
+    order is then fitted by its exact likelihood.
     Returns (order, yhat, lower, upper) for the h future steps.
     """
     y = np.asarray(y, dtype=float)
@@ -216,6 +268,10 @@ def arima_forecast(y: np.ndarray, h: int, p_max: int = 2, d_max: int = 1, q_max:
             v = np.full(h, float(y[-1]))
             return fallback, v, v.copy(), v.copy()
     _aic, order, ar, ma, mean, sigma2 = best
+    try:
+        ar, ma, mean, sigma2 = _exact_fit(_difference(y, order[1]), ar, ma, order[1] == 0)
+    except np.linalg.LinAlgError:
+        pass  # a covariance too close to singular: the regression estimates stay
     yhat = _forecast(y, ar, ma, order[1], 0, 12, mean, h)
     psi = _psi_weights(ar, ma, np.array([1.0, -1.0]) if order[1] == 1 else np.array([1.0]), h)
     se = np.sqrt(sigma2 * np.cumsum(psi ** 2))
