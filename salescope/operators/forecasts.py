@@ -1,13 +1,15 @@
 """Forecasts for every monthly series at once.
 
 Each forecast is one Spark job: the history and the future month ends are laid
-out as rows (with regressor values and holiday matches joined in by Spark), and
-``groupBy(key).applyInPandas`` fits one small model per series on the
-executors. Every forecast and bound is clipped at 0.
+out as rows (with regressor values and holiday matches joined in by Spark), each
+series is gathered into arrays, and the executors fit one small model per series,
+batch by batch. Every forecast and bound is clipped at 0.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.regression import RandomForestRegressor
@@ -54,8 +56,22 @@ def future_frame(series: DataFrame, key: str, horizon: int, regressors: list[str
     return hist.unionByName(fut)
 
 
-def _days(ds: pd.Series) -> np.ndarray:
-    return (pd.to_datetime(ds) - pd.Timestamp("1970-01-01")).dt.days.to_numpy(dtype=float)
+def _fitted(rows: DataFrame, key: str, fit: Callable[..., tuple], schema: str) -> DataFrame:
+    """One row per series: ``key`` and what ``fit`` returns, in the columns of ``schema``.
+
+    ``fit`` gets an array per other column of ``rows``, sorted by these columns in their order.
+    """
+    cols = [c for c in rows.columns if c != key]
+    gathered = (rows.groupBy(key).agg(F.array_sort(F.collect_list(F.struct(*cols))).alias("_rows"))
+                .select(key, *[F.col("_rows")[c].alias(c) for c in cols]))
+    names = [key, *(c.split()[0] for c in schema.split(", "))]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [(one, *fit(*arrays)) for one, *arrays in zip(batch[key], *(batch[c] for c in cols))]
+            yield pd.DataFrame(found, columns=names)
+
+    return gathered.mapInPandas(run, f"{key} long, {schema}")
 
 
 def _clip(v: np.ndarray) -> np.ndarray:
@@ -79,70 +95,56 @@ def additive_forecast(series: DataFrame, key: str | None = KEY, horizon: int = 6
         frame = frame.withColumn("holidays", F.lit(None).cast("array<string>"))
     regs = list(regressors)
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["is_future", "ds"])
-        h = pdf[~pdf.is_future]
-        f = pdf[pdf.is_future]
-        hol_h = hol_f = None
-        hol_names = sorted({n for v in pdf.holidays if v is not None for n in v})
-        if hol_names:
-            def ind(rows):
-                return np.array([[1.0 if v is not None and n in v else 0.0 for n in hol_names] for v in rows.holidays])
-            hol_h, hol_f = ind(h), ind(f)
+    def fit(future, days, y, holidays, *values):
+        n, days = int((~future).sum()), days.astype(float)
+        names = sorted({name for v in holidays if v is not None for name in v})
+        held = np.array([[1.0 if v is not None and name in v else 0.0 for name in names] for v in holidays]) if names else None
+        given = np.column_stack(values).astype(float) if regs else None
         yhat, lo, up = additive_fit(
-            _days(h.ds), h.y.to_numpy(float), _days(f.ds), changepoint_scale=changepoint_scale,
-            weekly_order=3 if weekly else 0, holidays=hol_h, future_holidays=hol_f,
-            regressors=h[regs].to_numpy(float) if regs else None,
-            future_regressors=f[regs].to_numpy(float) if regs else None, z=interval_z)
-        out = pd.DataFrame({k: pdf[k].iloc[0], "ds": list(h.ds) + list(f.ds),
-                            "is_future": [False] * len(h) + [True] * len(f)})
-        out["yhat"], out["yhat_lower"], out["yhat_upper"] = _clip(yhat), _clip(lo), _clip(up)
-        return out
-
-    schema = f"{k} long, ds date, is_future boolean, yhat double, yhat_lower double, yhat_upper double"
-    out = frame.groupBy(k).applyInPandas(fit, schema)
+            days[:n], y[:n].astype(float), days[n:], changepoint_scale=changepoint_scale, weekly_order=3 if weekly else 0,
+            holidays=held[:n] if names else None, future_holidays=held[n:] if names else None,
+            regressors=given[:n] if regs else None, future_regressors=given[n:] if regs else None, z=interval_z)
+        return days.astype(int), future, _clip(yhat), _clip(lo), _clip(up)
+
+    rows = frame.select(k, "is_future", F.unix_date("ds").alias("ds"), "y", "holidays", *regs)
+    out = _fitted(rows, k, fit, "ds array<int>, is_future array<boolean>, yhat array<double>, yhat_lower array<double>, yhat_upper array<double>")
+    out = (out.select(k, F.inline(F.arrays_zip(*FORECAST_COLUMNS)))
+           .withColumn("ds", F.date_from_unix_date("ds")))
     return out if key else out.drop(k)
 
 
-def _future_month_ends(last: pd.Timestamp, h: int) -> list:
-    start = pd.Timestamp(last) + pd.Timedelta(days=1)
-    return [d.date() for d in pd.date_range(start, periods=h, freq="ME")]
+def _future_months(fitted: DataFrame, key: str, horizon: int, *others: str) -> DataFrame:
+    """A row for each of the ``horizon`` month ends after day ``last``; one without values for a series that was not fitted."""
+    start = F.date_add(F.date_from_unix_date("last"), 1)
+    ends = F.transform(F.sequence(F.lit(0), F.lit(horizon - 1)), lambda i: F.last_day(F.add_months(start, i)))
+    return (fitted.withColumn("ds", ends)
+            .select(key, *others, F.inline_outer(F.arrays_zip("ds", "yhat", "yhat_lower", "yhat_upper")))
+            .select(key, "ds", "yhat", "yhat_lower", "yhat_upper", *others))
 
 
 def arima_forecasts(series: DataFrame, key: str = KEY, horizon: int = 6, min_points: int = 12) -> DataFrame:
     """Lowest-AIC ARIMA(p<=2, d<=1, q<=2) per series: future rows with a 95% interval and the order."""
-    s = eligible(series, key, min_points).select(key, "ds", F.col("y").cast("double").alias("y"))
+    s = eligible(series, key, min_points).select(key, F.unix_date("ds").alias("ds"), F.col("y").cast("double").alias("y"))
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ds")
-        order, yhat, lo, up = arima_forecast(pdf.y.to_numpy(float), horizon)
-        return pd.DataFrame({key: pdf[key].iloc[0], "ds": _future_month_ends(pdf.ds.iloc[-1], horizon),
-                             "yhat": _clip(yhat), "yhat_lower": _clip(lo), "yhat_upper": _clip(up),
-                             "p": order[0], "d": order[1], "q": order[2]})
+    def fit(days, y):
+        order, yhat, lo, up = arima_forecast(y, horizon)
+        return int(days[-1]), _clip(yhat), _clip(lo), _clip(up), *order
 
-    return s.groupBy(key).applyInPandas(
-        fit, f"{key} long, ds date, yhat double, yhat_lower double, yhat_upper double, p int, d int, q int")
+    out = _fitted(s, key, fit, "last int, yhat array<double>, yhat_lower array<double>, yhat_upper array<double>, p int, d int, q int")
+    return _future_months(out, key, horizon, "p", "d", "q")
 
 
 def sarima_forecasts(series: DataFrame, key: str = KEY, horizon: int = 6, min_points: int = 12) -> DataFrame:
     """(1,1,1)(1,1,1,12) per series: future rows with a 95% interval and status 'ok',
     or one 'failed' row with nulls when the fit fails."""
-    s = eligible(series, key, min_points).select(key, "ds", F.col("y").cast("double").alias("y"))
+    s = eligible(series, key, min_points).select(key, F.unix_date("ds").alias("ds"), F.col("y").cast("double").alias("y"))
+
+    def fit(days, y):
+        found = sarima_forecast(y, horizon)
+        return int(days[-1]), *(map(_clip, found) if found else (None, None, None)), "ok" if found else "failed"
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ds")
-        res = sarima_forecast(pdf.y.to_numpy(float), horizon)
-        cid = pdf[key].iloc[0]
-        if res is None:
-            return pd.DataFrame({key: [cid], "ds": [None], "yhat": [None], "yhat_lower": [None],
-                                 "yhat_upper": [None], "status": ["failed"]})
-        yhat, lo, up = res
-        return pd.DataFrame({key: cid, "ds": _future_month_ends(pdf.ds.iloc[-1], horizon),
-                             "yhat": _clip(yhat), "yhat_lower": _clip(lo), "yhat_upper": _clip(up),
-                             "status": "ok"})
-
-    return s.groupBy(key).applyInPandas(
-        fit, f"{key} long, ds date, yhat double, yhat_lower double, yhat_upper double, status string")
+    out = _fitted(s, key, fit, "last int, yhat array<double>, yhat_lower array<double>, yhat_upper array<double>, status string")
+    return _future_months(out, key, horizon, "status")
 
 
 def ensemble_forecasts(series: DataFrame, key: str = KEY, horizon: int = 6, min_points: int = 12) -> DataFrame:
