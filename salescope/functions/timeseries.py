@@ -282,6 +282,9 @@ def _stable(coefs: np.ndarray) -> bool:
     """True when the lag polynomial 1 - c1 B - ... has all roots outside the unit circle."""
     if len(coefs) == 0:
         return True
+    if len(coefs) <= 2:  # the same, without searching the roots
+        first, second = (*coefs.tolist(), 0.0)[:2]
+        return abs(second) < 1 and second + first < 1 and second - first < 1
     companion = np.zeros((len(coefs), len(coefs)))
     companion[0] = coefs
     companion[1:, :-1] = np.eye(len(coefs) - 1)
