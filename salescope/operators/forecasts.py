@@ -37,6 +37,12 @@ def _keyed(series: DataFrame, key: str | None) -> tuple[DataFrame, str]:
     return series.withColumn("_series", F.lit(0).cast("long")), "_series"
 
 
+def _spread(rows: DataFrame, key: str) -> DataFrame:
+    """Series dealt over all cores: they are small, so Spark would put them into few tasks, but long to fit."""
+    spark = rows.sparkSession
+    return rows.repartition(max(3 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))), key)
+
+
 def future_frame(series: DataFrame, key: str, horizon: int, regressors: list[str] = (),
                  future_values: dict[str, float] | None = None) -> DataFrame:
     """History rows plus ``horizon`` future month ends per series, with regressor values
@@ -62,7 +68,7 @@ def _fitted(rows: DataFrame, key: str, fit: Callable[..., tuple], schema: str) -
     ``fit`` gets an array per other column of ``rows``, sorted by these columns in their order.
     """
     cols = [c for c in rows.columns if c != key]
-    gathered = (rows.groupBy(key).agg(F.array_sort(F.collect_list(F.struct(*cols))).alias("_rows"))
+    gathered = (_spread(rows, key).groupBy(key).agg(F.array_sort(F.collect_list(F.struct(*cols))).alias("_rows"))
                 .select(key, *[F.col("_rows")[c].alias(c) for c in cols]))
     names = [key, *(c.split()[0] for c in schema.split(", "))]
 
@@ -148,15 +154,21 @@ def sarima_forecasts(series: DataFrame, key: str = KEY, horizon: int = 6, min_po
 
 
 def ensemble_forecasts(series: DataFrame, key: str = KEY, horizon: int = 6, min_points: int = 12) -> DataFrame:
-    """Members trend_seasonal, arima and sarima (when it fitted) plus their plain mean."""
+    """Members trend_seasonal, arima and sarima (when it fitted) plus their plain mean.
+
+    The members of a month are gathered, so that each model is fitted only once.
+    """
+    checkpoint_dir(series.sparkSession)
+    series = series.select(key, "ds", "y").checkpoint(eager=True)
     trend = (additive_forecast(series, key, horizon, min_points).filter("is_future")
              .select(key, "ds", F.lit("trend_seasonal").alias("model"), "yhat"))
     arima = arima_forecasts(series, key, horizon, min_points).select(key, "ds", F.lit("arima").alias("model"), "yhat")
     sarima = (sarima_forecasts(series, key, horizon, min_points).filter(F.col("status") == "ok")
               .select(key, "ds", F.lit("sarima").alias("model"), "yhat"))
     members = trend.unionByName(arima).unionByName(sarima)
-    mean = members.groupBy(key, "ds").agg(F.avg("yhat").alias("yhat")).withColumn("model", F.lit("ensemble"))
-    return members.unionByName(mean.select(key, "ds", "model", "yhat"))
+    months = members.groupBy(key, "ds").agg(F.collect_list(F.struct("model", "yhat")).alias("_members"), F.avg("yhat").alias("_mean"))
+    mean = F.struct(F.lit("ensemble").alias("model"), F.col("_mean").alias("yhat"))
+    return months.select(key, "ds", F.inline(F.array_append("_members", mean)))
 
 
 MODELS = ("arima", "forest", "sarima", "trend_seasonal")

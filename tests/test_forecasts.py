@@ -87,3 +87,13 @@ def test_forest_laws(spark, sf01):
     assert set(pdf.customer_id) == set(sizes[sizes >= 7].index)
     assert (pdf.groupby("customer_id").size() == 6).all()
     assert (pdf.yhat >= 0).all() and pdf.yhat.max() <= float(series.y.max()) + 1e-9
+
+
+def test_few_short_series_are_fitted_once_and_by_many_tasks(spark):
+    from salescope.operators import forecasts
+    series = spark.sql("select id as customer_id, last_day(add_months(date'2023-01-31', m)) as ds, double(id % 7 + m % 5) as y "
+                       "from range(40) lateral view explode(sequence(0, 13)) as m")
+    fitted = forecasts.arima_forecasts(series)
+    assert fitted.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    plan = forecasts.ensemble_forecasts(series)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInPandas") == 3
