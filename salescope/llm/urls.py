@@ -2,13 +2,15 @@
 
 A URL's host and path are cut into tokens. Frequent combinations of tokens are
 mined from labelled URLs together with their labels; a combination becomes a rule
-when enough labelled URLs have it and nearly all of them share one label. Rules
+when enough labelled URLs have it and nearly all of them share one label. All tokens
+take part; those that would only repeat what another one says are counted once. Rules
 are filed under their rarest token, so a URL is compared only with rules that can
 fit it.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -42,14 +44,15 @@ class MinedRule:
 class MinedRules:
     index: dict[str, list[MinedRule]] = field(default_factory=dict)  # by the rarest token of each rule
     default: str = ALLOW
+    same: dict[str, str] = field(default_factory=dict)  # the token that stands for others with the same labelled URLs
 
     def verdict(self, tokens: Iterable[str]) -> str:
         """That of the surest fitting rule; of equally sure ones the best supported, then the longest, then a blocking one."""
-        found = set(tokens)
-        fitting = [r for t in found for r in self.index.get(t, ()) if r.tokens <= found]
+        found = Counter(self.same.get(t, t) for t in set(tokens))
+        fitting = [r for t in found for r in self.index.get(t, ()) if r.tokens <= found.keys()]
         if not fitting:
             return self.default
-        return max(fitting, key=lambda r: (r.confidence, r.support, len(r.tokens), r.verdict)).verdict
+        return max(fitting, key=lambda r: (r.confidence, r.support, sum(found[t] for t in r.tokens), r.verdict)).verdict
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -78,40 +81,50 @@ def tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(words(host, "host:"), words(path, "path:")))
 
 
-def mine(labelled: DataFrame, min_support: float = 0.01, min_confidence: float = 0.9, max_tokens: int = 10,
+def mine(labelled: DataFrame, min_support: float = 0.01, min_confidence: float = 0.9,
          tokens_col: str = "tokens", verdict_col: str = "verdict") -> MinedRules:
     """Learn rules from URLs' tokens and verdicts (``allow`` or ``block``).
 
     A rule covers at least ``min_support`` of the labelled URLs, and at least
-    ``min_confidence`` of those it covers have its verdict. A URL takes part in
-    mining with those ``max_tokens`` of its tokens that lean most to one verdict,
-    which bounds the combinations: there are at most ``2**max_tokens /
-    min_support`` rules, however many URLs. Rows with a null are left out; without
-    labelled rows there are no rules.
+    ``min_confidence`` of those it covers have its verdict. Every frequent token
+    takes part, however many a URL has. What can't change a verdict is not combined:
+
+    * Tokens of exactly the same labelled URLs are one, and any of them fits its rules.
+    * A token whose URLs all have one verdict is a rule by itself; with more tokens
+      it would be no surer and cover no more.
+
+    The number of rules grows with the ways in which the other tokens are often
+    combined. Rows with a null are left out; without labelled rows there are no rules.
     """
     rows = labelled.select(F.col(tokens_col).alias("tokens"), F.col(verdict_col).alias("verdict")).dropna()
     total = rows.count()
+    found = MinedRules()
     if not total:
-        return MinedRules()
+        return found
+    # sums of two hashes of their URLs tell which tokens have the same ones
+    urls = [F.xxhash64(F.lit(i), "tokens", "verdict").cast("decimal(20,0)").alias(f"urls{i}") for i in range(2)]
     # at most max. tokens per URL / min_support tokens are frequent enough to be in a rule
-    counts = (rows.select(F.explode("tokens").alias("token"), (F.col("verdict") == BLOCK).cast("long").alias("blocked"))
-              .groupBy("token").agg(F.count("*").alias("n"), F.sum("blocked").alias("blocked"))
-              .filter(F.col("n") >= min_support * total))
-    lean = F.abs(2 * F.col("blocked") / F.col("n") - 1)
-    frequent = counts.select("token", F.struct((-lean).alias("lean"), (-F.col("n")).alias("n"), "token").alias("place"))
-    keyed = rows.withColumn("row", F.monotonically_increasing_id())
-    items = (keyed.select("row", "verdict", F.explode("tokens").alias("token")).join(frequent, "token")
-             .groupBy("row", "verdict").agg(F.slice(F.sort_array(F.collect_list("place")), 1, max_tokens).alias("best"))
-             .select(F.array_append(F.col("best.token"), F.concat(F.lit("="), "verdict")).alias("items")))
+    frequent = (rows.select(F.explode("tokens").alias("token"), (F.col("verdict") == BLOCK).cast("long").alias("blocked"), *urls)
+                .groupBy("token").agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in ("blocked", "urls0", "urls1")])
+                .filter(F.col("n") >= min_support * total).collect())
+    often, first = {}, {}
+    for r in sorted(frequent, key=lambda r: r.token):
+        found.same[r.token] = token = first.setdefault(r[1:], r.token)
+        if token != r.token:
+            continue
+        if r.blocked in (0, r.n):
+            found.index[token] = [MinedRule(frozenset([token]), BLOCK if r.blocked else ALLOW, 1.0, r.n)]
+        else:
+            often[token] = r.n
+    if not often:
+        return found
+    items = rows.select(F.array_append(F.array_intersect("tokens", F.lit(list(often))), F.concat(F.lit("="), "verdict")).alias("items"))
     sets = FPGrowth(itemsCol="items", minSupport=min_support).fit(items).freqItemsets.select(F.array_sort("items").alias("items"), "freq")
     with_verdict = sets.select(F.filter("items", lambda i: ~F.startswith(i, F.lit("="))).alias("tokens"),
                                F.get(F.filter("items", lambda i: F.startswith(i, F.lit("="))), 0).alias("verdict"), "freq")
     known = with_verdict.filter(F.col("verdict").isNotNull() & (F.size("tokens") > 0))
     covered = with_verdict.filter(F.col("verdict").isNull()).select("tokens", F.col("freq").alias("covered"))
-    rules = known.join(covered, "tokens").filter(F.col("freq") >= min_confidence * F.col("covered")).collect()
-    often = {r.token: r.n for r in counts.select("token", "n").collect()}
-    found = MinedRules()
-    for r in rules:
+    for r in known.join(covered, "tokens").filter(F.col("freq") >= min_confidence * F.col("covered")).collect():
         rarest = min(r.tokens, key=lambda t: (often[t], t))
         found.index.setdefault(rarest, []).append(MinedRule(frozenset(r.tokens), r.verdict[1:], r.freq / r.covered, r.covered))
     return found
