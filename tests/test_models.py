@@ -271,3 +271,9 @@ def test_centres_are_the_members_means(spark, sf001):
     for cluster, rows in members.groupby("cluster"):
         assert centres[cluster].customers == len(rows)
         assert centres[cluster].monetary == pytest.approx(rows.monetary.astype(float).mean())
+
+
+def test_silhouette_sample_is_drawn_by_a_filter(spark):
+    customers = spark.range(5000).withColumnRenamed("id", "customer_id").repartition(7)
+    drawn = customers.filter(clustering._in_sample(customers, 100, 42)).toPandas().customer_id
+    assert len(drawn) == 100 and 1800 < drawn.mean() < 3200
