@@ -229,18 +229,21 @@ def forest_forecasts(series: DataFrame, key: str = KEY, horizon: int = 6, min_po
                      num_trees: int = 100, max_depth: int = 10, seed: int = 42) -> DataFrame:
     """One random forest pooled over all series (calendar + 6 lags), forecasting each
     series recursively: every prediction becomes lag_1 of the next month."""
-    s = eligible(series, key, min_points).select(key, "ds", F.col("y").cast("double").alias("y"))
+    checkpoint_dir(series.sparkSession)
+    s = eligible(series, key, min_points).select(key, "ds", F.col("y").cast("double").alias("y")).checkpoint(eager=True)
     w = Window.partitionBy(key).orderBy("ds")
     lagged = s.select(key, "ds", "y", F.month("ds").alias("month"), F.year("ds").alias("year"),
                       F.quarter("ds").alias("quarter"), *[F.lag("y", i).over(w).alias(f"lag_{i}") for i in range(1, 7)])
-    train = assemble(lagged.dropna(), FOREST_FEATURES)
+    # most time goes to adding up rows per node: similar rows one after the other meet the same nodes while these are
+    # in the processor's cache, and rows that remember their nodes don't walk every tree from its root at each level
+    magnitudes = [F.floor(F.log2(F.greatest(F.col(f"lag_{i}"), F.lit(0.0)) + 1)) for i in range(1, 7)]
+    train = assemble(lagged.dropna().sortWithinPartitions(*magnitudes, "year", "month"), FOREST_FEATURES)
     model = RandomForestRegressor(featuresCol="features", labelCol="y", numTrees=num_trees, minInstancesPerNode=2,
-                                  maxDepth=max_depth, featureSubsetStrategy="all", seed=seed).fit(train)
+                                  maxDepth=max_depth, featureSubsetStrategy="all", seed=seed, cacheNodeIds=True).fit(train)
     last = Window.partitionBy(key).orderBy(F.col("ds").desc())
     recent = s.withColumn("_r", F.row_number().over(last)).filter(F.col("_r") <= 6)
     state = recent.groupBy(key).agg(F.max("ds").alias("ds"),
                                     *[F.max(F.when(F.col("_r") == i, F.col("y"))).alias(f"lag_{i}") for i in range(1, 7)])
-    checkpoint_dir(state.sparkSession)
     state = state.checkpoint(eager=True)
     outputs = []
     for _ in range(horizon):

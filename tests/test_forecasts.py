@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from salescope.functions.timeseries import arima_forecast, sarima_forecast
 from salescope.operators import forecasts
@@ -97,3 +98,16 @@ def test_few_short_series_are_fitted_once_and_by_many_tasks(spark):
     assert fitted.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
     plan = forecasts.ensemble_forecasts(series)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("MapInPandas") == 3
+
+
+def test_forest_computes_its_series_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def revenue(customer, month):
+        computed.add(1)
+        return float(customer % 7 + month % 5)
+
+    rows = spark.sql("select id as customer_id, m, last_day(add_months(date'2023-01-31', m)) as ds from range(40) lateral view explode(sequence(0, 13)) as m")
+    series = rows.select("customer_id", "ds", F.udf(revenue, "double").asNondeterministic()("customer_id", "m").alias("y"))
+    assert forecasts.forest_forecasts(series, num_trees=3).count() == 240
+    assert computed.value == 560
