@@ -145,14 +145,17 @@ def _autocovariances(ar: np.ndarray, ma: np.ndarray, n: int) -> np.ndarray:
     step[:len(ar), 0] = ar
     shock = np.zeros(size)
     shock[0], shock[1:len(ma) + 1] = 1.0, ma
-    state = np.linalg.solve(np.eye(size * size) - np.kron(step, step), np.outer(shock, shock).ravel()).reshape(size, size)
+    twice = (step[:, None, :, None] * step[None, :, None, :]).reshape(size * size, size * size)  # Kronecker product
+    state = np.linalg.solve(np.eye(size * size) - twice, (shock[:, None] * shock).ravel()).reshape(size, size)
     found = []
     for _ in range(min(size, n)):
         found.append(float(state[0, 0]))
         state = step @ state
     lags = ar.tolist()
+    if not any(lags):
+        found += [0.0] * (n - len(found))
     while len(found) < n:  # beyond the moving average, the recursion of the process itself
-        found.append(sum(c * found[-1 - i] for i, c in enumerate(lags)))
+        found.append(lags[0] * found[-1] if len(lags) == 1 else sum(c * found[-1 - i] for i, c in enumerate(lags)))
     return np.array(found)
 
 
@@ -165,13 +168,14 @@ def _exact_fit(w: np.ndarray, ar: np.ndarray, ma: np.ndarray, with_mean: bool):
     """
     n, p = len(w), len(ar)
     apart = np.abs(np.subtract.outer(np.arange(n), np.arange(n)))
+    sides = np.column_stack([w, np.ones(n)])
 
     def parts(coefs: np.ndarray):
         root = np.linalg.cholesky(_autocovariances(coefs[:p], coefs[p:], n)[apart])
-        white = np.linalg.solve(root, np.column_stack([w, np.ones(n)]))
+        white = np.linalg.solve(root, sides)
         mean = float(white[:, 0] @ white[:, 1] / (white[:, 1] @ white[:, 1])) if with_mean else 0.0
         squares = float(((white[:, 0] - mean * white[:, 1]) ** 2).sum())
-        return mean, squares, 2 * float(np.log(np.diag(root)).sum())
+        return mean, squares, 2 * float(np.log(root.diagonal()).sum())
 
     def cost(coefs: np.ndarray) -> float:
         if not (_stable(coefs[:p]) and _stable(-coefs[p:])):
